@@ -104,9 +104,7 @@ def _element_failures(element: str, struct: T.StructType, path: str, depth: int)
     return _let(json_type_sql(element, f"s{depth}"), t, body)
 
 
-@functools.lru_cache(maxsize=None)
-def record_failures_sql(doc: str) -> str:
-    """SQL for all type failures of the payload object in column ``doc``."""
+def _exact_failures_sql(doc: str) -> str:
     parts = []
     for f in RECORD_SCHEMA.fields:
         if f.name == KEY:
@@ -118,6 +116,82 @@ def record_failures_sql(doc: str) -> str:
     return "concat(" + ", ".join(parts) + ")"
 
 
+# Allowed variant schemas per field, as regular expressions over the text of
+# schema_of_variant. A list's elements merge into one schema per field, so one
+# pass over the merged schema of the whole payload covers every element.
+_ALLOWED = {
+    "string": "(STRING|VOID)[,>]",
+    "int": "(BIGINT|VOID)[,>]",
+    "boolean": "(BOOLEAN|VOID)[,>]",
+    "list": "ARRAY<OBJECT<|(ARRAY<VOID>|VOID)[,>]",
+    "busqueda_id": "(STRING|BIGINT|VOID|DECIMAL\\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\\))[,>]",
+    "raw_response": "OBJECT<|(STRING|VOID)[,>]",
+}
+
+
+def _field_rules() -> dict[str, str]:
+    """Rule name per field name, over every level of the schema."""
+    rules: dict[str, str] = {}
+
+    def visit(struct: T.StructType, top: bool) -> None:
+        for f in struct.fields:
+            if top and f.name == KEY:
+                continue
+            if top and f.name in ("busqueda_id", "raw_response"):
+                rule = f.name
+            elif isinstance(f.dataType, T.ArrayType):
+                rule = "list"
+                visit(f.dataType.elementType, False)
+            else:
+                rule = _expected_name(f.dataType)
+            if rules.setdefault(f.name, rule) != rule:
+                raise ValueError(f"field {f.name} has two type rules")
+    visit(RECORD_SCHEMA, True)
+    return rules
+
+
+def _violation_pattern() -> str:
+    by_rule: dict[str, list[str]] = {}
+    for name, rule in _field_rules().items():
+        by_rule.setdefault(rule, []).append(name)
+    alternatives = [f"(<|, )({'|'.join(sorted(names))}): (?!{_ALLOWED[rule]})"
+                    for rule, names in sorted(by_rule.items())]
+    return "|".join(alternatives)
+
+
+def _int_ranges_sql(doc: str) -> str:
+    """SQL: every int value of the payload (known to be an integer) is within 32 bits."""
+    def in_range(x: str) -> str:
+        return f"coalesce({x} BETWEEN {_INT_MIN} AND {_INT_MAX}, true)"
+    checks = []
+    for f in RECORD_SCHEMA.fields:
+        if isinstance(f.dataType, T.IntegerType):
+            checks.append(in_range(f"try_variant_get(`{doc}`, '$.{f.name}', 'bigint')"))
+        elif isinstance(f.dataType, T.ArrayType):
+            ints = [e.name for e in f.dataType.elementType.fields
+                    if isinstance(e.dataType, T.IntegerType)]
+            if not ints:
+                continue
+            shape = ",".join(f"{n}:bigint" for n in ints)
+            cond = " AND ".join(in_range(f"x.{n}") for n in ints)
+            checks.append(f"coalesce(forall(try_variant_get(`{doc}`, '$.{f.name}', "
+                          f"'array<struct<{shape}>>'), x -> {cond}), true)")
+    return " AND ".join(checks)
+
+
+@functools.lru_cache(maxsize=None)
+def record_failures_sql(doc: str) -> str:
+    """SQL for all type failures of the payload object in column ``doc``.
+
+    A payload whose merged schema shows only allowed types, and whose integers
+    fit 32 bits, has no failures; only other payloads are searched value by
+    value, which names every failing value with its path.
+    """
+    clean = (f"NOT (schema_of_variant(`{doc}`) RLIKE {_sql_text(_violation_pattern())}) "
+             f"AND {_int_ranges_sql(doc)}")
+    return f"CASE WHEN {clean} THEN {_NO_FAILURES} ELSE {_exact_failures_sql(doc)} END"
+
+
 def record_failures(doc: str) -> Column:
     """Every wrongly typed value of the payload in column ``doc``, as (path, expected, found)."""
     return F.expr(record_failures_sql(doc))
