@@ -59,7 +59,12 @@ def parse_payloads(df: DataFrame, payload: str, binary: bool = False,
     reason = (F.when(~F.col("_readable"), F.lit("unreadable"))
               .when(F.col(DOC).isNull(), F.lit("malformed"))
               .when(F.size(FAILURES) > 0, F.lit("bad_type")))
-    return checked.select(*keep, DOC, FAILURES, reason.alias(REASON))
+    # The results leave through a one-row generator. Catalyst pushes no filter
+    # on generated columns below it; a pushed filter would inline the parse and
+    # run it twice, the first time before the input is spread over the cluster.
+    result = F.array(F.struct(F.col(DOC).alias(DOC), F.col(FAILURES).alias(FAILURES),
+                              reason.alias(REASON)))
+    return checked.select(*keep, F.inline(result))
 
 
 def build_records(parsed: DataFrame, key: Column, keep: Iterable[str] = ()) -> DataFrame:
