@@ -44,35 +44,40 @@ def classify_saves(saves: DataFrame, deduplicate: bool = False) -> DataFrame:
     return parsed.select("seq", KEY, "saved_at", DOC, FAILURES, reason.alias(REASON))
 
 
-def save_rejects(saves: DataFrame) -> DataFrame:
-    """One row per distinct invalid save: seq, partida_registral, saved_at, reason."""
-    classified = classify_saves(saves)
+def save_rejects(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """One row per distinct invalid save: seq, partida_registral, saved_at, reason.
+
+    ``classified`` may carry the result of :func:`classify_saves` to reuse.
+    """
+    classified = classify_saves(saves) if classified is None else classified
     bad = classified.where(F.col(REASON).isNotNull()).select("seq", KEY, "saved_at", REASON)
     return bad.dropDuplicates(["seq"])
 
 
-def winning_saves(saves: DataFrame) -> DataFrame:
+def winning_saves(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Per key with a valid save: the winning ``seq``, its ``saved_at`` and parsed payload."""
-    valid = classify_saves(saves).where(F.col(REASON).isNull())
+    classified = classify_saves(saves) if classified is None else classified
+    valid = classified.where(F.col(REASON).isNull())
     winner = F.max_by(F.struct("seq", "saved_at", DOC), "seq")
     return (valid.groupBy(KEY)
             .agg(winner.alias("_w"))
             .select(KEY, "_w.seq", "_w.saved_at", F.col("_w." + DOC).alias(DOC)))
 
 
-def latest_saves(saves: DataFrame) -> DataFrame:
+def latest_saves(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """The record built from each key's winning save, plus that save's seq and saved_at."""
-    won = winning_saves(saves)
+    won = winning_saves(saves, classified)
     return won.select(*record_from_json(F.col(DOC), F.col(KEY)), "seq", "saved_at")
 
 
-def upsert_records(index: DataFrame, saves: DataFrame) -> DataFrame:
+def upsert_records(index: DataFrame, saves: DataFrame,
+                   classified: DataFrame | None = None) -> DataFrame:
     """The curated table after applying a batch of saves.
 
     Rows whose key has a valid save are replaced by exactly one row built from
     the winning save; all other rows stay unchanged, repeats included.
     """
-    latest = latest_saves(saves).select(*RECORD_COLUMNS)
+    latest = latest_saves(saves, classified).select(*RECORD_COLUMNS)
     kept = index.join(latest.select(KEY), KEY, "left_anti")
     return kept.select(*RECORD_COLUMNS).unionByName(latest)
 

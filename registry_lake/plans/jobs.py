@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.keys import legacy_metadata_key
 from registry_lake.operators import saves
+from registry_lake.operators.ingest import FAILURES
 from registry_lake.plans import migration, sql
 from registry_lake.schema import KEY
 from registry_lake.sources.index import present_lists, read_index, write_index
@@ -30,8 +31,14 @@ def upsert_records(spark: SparkSession, lake_dir: str, output_dir: str | None =
     lake = Lake(spark, lake_dir)
     run_dir = migration.new_run_dir(spark, "upsert")
     out = output_dir or f"{run_dir}/curated"
-    saves.save_rejects(lake.saves).write.option("compression", "zstd").parquet(f"{run_dir}/rejects")
-    write_index(saves.upsert_records(lake.index, lake.saves), out)
+    # Each save is parsed and checked once; the staged result feeds both outputs.
+    staged = f"{run_dir}/classified"
+    saves.classify_saves(lake.saves).drop(FAILURES).write.option("compression", "zstd") \
+        .parquet(staged)
+    classified = spark.read.parquet(staged)
+    saves.save_rejects(lake.saves, classified).write.option("compression", "zstd") \
+        .parquet(f"{run_dir}/rejects")
+    write_index(saves.upsert_records(lake.index, lake.saves, classified), out)
     return present_lists(read_index(spark, out))
 
 
