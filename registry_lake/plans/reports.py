@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.keys import document_key, linked_output_key, object_uri, output_key
 from registry_lake.operators import ingest, layout, quality, reconcile, saves, status
+from registry_lake.sources.index import index_keys as stored_keys
 from registry_lake.sources.index import present_lists
 from registry_lake.sources.lake import (
     LOOKUP_REQUESTS, RECORD_SAVES, REGISTRY_RECORDS, Lake)
@@ -264,8 +265,7 @@ def read_index(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def index_keys(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Distinct ids of the curated table, reading only the key column."""
-    from registry_lake.sources.index import index_keys as keys
-    return keys(spark, Lake(spark, lake_dir).path(REGISTRY_RECORDS))
+    return stored_keys(spark, Lake(spark, lake_dir).path(REGISTRY_RECORDS))
 
 
 def profile_records(spark: SparkSession, lake_dir: str) -> DataFrame:
