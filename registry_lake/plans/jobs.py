@@ -120,4 +120,5 @@ def streaming_upsert_records(spark: SparkSession, lake_dir: str,
     query = start_streaming_upsert(spark, stream, lake.index, f"{run_dir}/table",
                                    f"{run_dir}/checkpoint")
     query.awaitTermination()
+    query.stop()
     return present_lists(current_table(spark, f"{run_dir}/table", lake.index))
