@@ -17,6 +17,7 @@ from registry_lake.functions.json import (
     duplicate_keys_keep_last, json_type, let, strict_json)
 from registry_lake.operators.ingest import DOC, FAILURES, REASON, parse_payloads
 from registry_lake.operators.partitioning import spread
+from registry_lake.operators.skew import balanced_join
 from registry_lake.schema import KEY, LIST_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 
 
@@ -196,8 +197,9 @@ def decode_raw_response(df: DataFrame, column: str = "raw_response") -> DataFram
 
 def lookup_records(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Every stored row whose id equals a requested id exactly, raw_response decoded."""
-    joined = requests.select("request_id", KEY).join(index, KEY)
-    decoded = decode_raw_response(joined).drop("is_json")
+    stored = index.withColumnRenamed(KEY, "_id")
+    joined = balanced_join(requests.select("request_id", KEY), stored, F.col(KEY), "_id", "inner")
+    decoded = decode_raw_response(joined.drop("_id")).drop("is_json")
     return decoded.select("request_id", *RECORD_COLUMNS)
 
 

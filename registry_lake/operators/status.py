@@ -24,6 +24,7 @@ from registry_lake.functions.keys import (
     DOCUMENT_PREFIX, DOCUMENT_SUFFIX, LINKED_PREFIX, OUTPUT_PREFIXES, document_key,
     legacy_metadata_key, legacy_pdf_key, object_uri, output_id, output_key, top_level)
 from registry_lake.operators.layout import document_ids
+from registry_lake.operators.skew import balanced_join
 from registry_lake.schema import KEY
 
 # Default freshness window of a derived output: 365 days.
@@ -60,10 +61,13 @@ def _listing(inventory: DataFrame, *cols: str) -> DataFrame:
 
 
 def _probe(requests: DataFrame, key: Column, inventory: DataFrame, *cols: str) -> DataFrame:
-    """Requests with ``_key`` (the probed key) and the listing's ``_<col>`` values, or nulls."""
+    """Requests with ``_probe`` (the probed key), the listing's ``_key`` and ``_<col>`` values.
+
+    Listing columns are null when the key is not listed.
+    """
     probed = requests.withColumn("_probe", key)
     listing = _listing(inventory, *cols)
-    return probed.join(listing, probed["_probe"] == listing["_key"], "left")
+    return balanced_join(probed, listing, F.col("_probe"), "_key", "left")
 
 
 def _index_ids(index: DataFrame) -> DataFrame:
@@ -72,8 +76,8 @@ def _index_ids(index: DataFrame) -> DataFrame:
 
 def metadata_exists(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Per request: whether the curated table holds exactly that id."""
-    hits = _index_ids(index).withColumn("_hit", F.lit(True))
-    joined = requests.join(hits, KEY, "left")
+    hits = _index_ids(index).select(F.col(KEY).alias("_id"), F.lit(True).alias("_hit"))
+    joined = balanced_join(requests, hits, F.col(KEY), "_id", "left")
     return joined.select("request_id", KEY,
                          F.coalesce(F.col("_hit"), F.lit(False)).alias("has_metadata"))
 
@@ -104,7 +108,7 @@ def objects_exist(requests: DataFrame, inventory: DataFrame) -> DataFrame:
                  output_key(F.col("output_prefix"), KEY).alias("key")))
     probes = requests.select("request_id", F.inline(kinds))
     listing = _listing(inventory, "size", "last_modified")
-    joined = probes.join(listing, probes["key"] == listing["_key"], "left")
+    joined = balanced_join(probes, listing, F.col("key"), "_key", "left")
     return joined.select("request_id", "kind", "key",
                          F.col("_key").isNotNull().alias("exists"),
                          F.col("_size").alias("size"), F.col("_last_modified").alias("last_modified"))

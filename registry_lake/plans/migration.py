@@ -183,17 +183,19 @@ class Migration:
 def migration_summary(folders: DataFrame, ingested: DataFrame,
                       copies: DataFrame | None) -> DataFrame:
     """Folders, metadata ok and failed, PDFs copied and failed, and total failures."""
+    copied = failed = 0
+    if copies is not None:
+        counts = copies.agg(F.count_if("copied").alias("ok"),
+                            F.count_if(~F.col("copied")).alias("failed")).first()
+        copied, failed = counts["ok"], counts["failed"]
+    n_folders = folders.count()
     meta = ingested.agg(F.count_if(F.col(ingest.REASON).isNull()).alias("metadata_ok"),
                         F.count_if(F.col(ingest.REASON).isNotNull()).alias("metadata_failed"))
-    if copies is None:
-        pdfs = meta.sparkSession.createDataFrame([(0, 0)], "pdfs_copied bigint, pdfs_failed bigint")
-    else:
-        pdfs = copies.agg(F.count_if("copied").alias("pdfs_copied"),
-                          F.count_if(~F.col("copied")).alias("pdfs_failed"))
-    n = folders.agg(F.count(F.lit(1)).alias("folders"))
-    out = n.crossJoin(meta).crossJoin(pdfs)
-    return out.select("folders", "metadata_ok", "metadata_failed", "pdfs_copied", "pdfs_failed",
-                      (F.col("metadata_failed") + F.col("pdfs_failed")).alias("total_failures"))
+    return meta.select(F.lit(n_folders).cast("bigint").alias("folders"), "metadata_ok",
+                       "metadata_failed", F.lit(copied).cast("bigint").alias("pdfs_copied"),
+                       F.lit(failed).cast("bigint").alias("pdfs_failed"),
+                       (F.col("metadata_failed") + F.lit(failed)).cast("bigint")
+                       .alias("total_failures"))
 
 
 def migrate_layout(spark: SparkSession, inventory: DataFrame, metadata_files: DataFrame,
