@@ -61,21 +61,53 @@ def document_objects(inventory: DataFrame) -> DataFrame:
             .where(F.col(KEY).isNotNull()))
 
 
-def limit_folders(folders: DataFrame, n: int) -> DataFrame:
+# Up to this many ranked rows meet in one task; larger limits rank in parallel.
+TOP_N_IN_ONE_TASK = 100_000
+
+
+def limit_folders(folders: DataFrame, n: int, top_n_in_one_task: int = TOP_N_IN_ONE_TASK) -> DataFrame:
     """The first ``n`` folders in listing order, ranked 1..n.
 
     Listing order is ascending byte order of ``folder + '/'``, so ``12345P-``
-    precedes ``12345P``. Each partition keeps its own first ``n`` and only
-    those meet in one task, so the ranking window sees at most ``n`` rows per
-    input partition.
+    precedes ``12345P``. For a small ``n`` each partition keeps its own first
+    ``n`` and only those meet in one task. A larger ``n`` is ranked without
+    gathering: see :func:`rank_in_order`.
     """
     if n < 0:
         raise ValueError(f"limit must not be negative: {n}")
     order = F.concat(F.col(KEY), F.lit("/"))
+    if n > top_n_in_one_task:
+        ranked = rank_in_order(folders.select(KEY, order.alias("_order")), "_order")
+        return ranked.where(F.col("rank") <= n).select(F.col("rank").cast("int"), KEY)
     top = folders.orderBy(order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(order)).cast("int").alias("rank"), KEY)
 
 
+def rank_in_order(df: DataFrame, order: str) -> DataFrame:
+    """``df`` with ``rank`` (1-based, bigint) by ascending ``order``, whose values are distinct.
+
+    Rows are range-partitioned and sorted within each partition; each row's
+    rank is its position in its partition plus the number of rows in all
+    earlier partitions. Only one count per partition reaches the driver. The
+    partitioned rows are checkpointed to the shared checkpoint folder so that
+    the counts and the ranks read the same partitions.
+    """
+    sorted_rows = df.repartitionByRange(F.col(order)).sortWithinPartitions(order)
+    sorted_rows = sorted_rows.withColumn("_part", F.spark_partition_id()) \
+        .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    sizes = sorted(tuple(r) for r in sorted_rows.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, count in sizes:
+        offsets.append((part, total))
+        total += count
+    spark = df.sparkSession
+    starts = spark.createDataFrame(offsets, "_part int, _start bigint")
+    # monotonically_increasing_id holds the row's position in its partition in its low 33 bits
+    position = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    ranked = sorted_rows.join(F.broadcast(starts), "_part")
+    return ranked.select(*df.columns, (F.col("_start") + position + 1).alias("rank"))
+
+
 def cleanup_plan(inventory: DataFrame, reserved: Iterable[str] = RESERVED_PREFIXES) -> DataFrame:
     """Every listed object inside a legacy folder: key, partida_registral, size.
 
