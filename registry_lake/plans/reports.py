@@ -47,9 +47,28 @@ def metadata_rejects(spark: SparkSession, lake_dir: str) -> DataFrame:
     return ingest.rejected(_ingested(Lake(spark, lake_dir)))
 
 
-def validate_records(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Per legacy folder: is its metadata a valid record, and if not why."""
-    return quality.validation_report(_ingested(Lake(spark, lake_dir)))
+class InvalidRecords(RuntimeError):
+    """Raised by a strict validation after its report is written."""
+
+
+def validate_records(spark: SparkSession, lake_dir: str, strict: bool = False,
+                     output_dir: str | None = None) -> DataFrame:
+    """Per legacy folder: is its metadata a valid record, and if not why.
+
+    In strict mode the report is written to ``output_dir`` first and the run
+    then fails when any folder is invalid.
+    """
+    report = quality.validation_report(_ingested(Lake(spark, lake_dir)))
+    if not strict:
+        return report
+    if output_dir is None:
+        raise ValueError("a strict validation writes its report; give output_dir")
+    report.write.mode("errorifexists").option("compression", "zstd").parquet(output_dir)
+    written = spark.read.parquet(output_dir)
+    invalid = written.where(~F.col("is_valid")).count()
+    if invalid:
+        raise InvalidRecords(f"{invalid} legacy folders are invalid; report in {output_dir}")
+    return written
 
 
 def diagnose_columns(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -94,3 +94,14 @@ def test_migrate_verify_and_clean_up(spark, scratch):
     assert (row.planned_objects, row.deleted_objects) == (3, 3)
     assert not os.path.exists(os.path.join(scratch, "00708079/metadata.json"))
     assert os.path.exists(os.path.join(scratch, "documents/partida_00708079.pdf"))
+
+
+def test_command_line_exit_status(spark, data_dir, scratch):
+    from registry_lake.plans import cli
+
+    lake = f"{data_dir}/sf0.001"
+    # sf0.001 has legacy folders missing from the curated table, so the gate fails
+    assert cli.main(["verify", "--lake", lake]) == 1
+    assert cli.main(["validate", "--lake", lake, "--strict",
+                     "--output-dir", os.path.join(scratch, "report")]) == 1
+    assert spark.read.parquet(os.path.join(scratch, "report")).count() > 0
