@@ -154,9 +154,10 @@ def _violation_pattern() -> str:
     by_rule: dict[str, list[str]] = {}
     for name, rule in _field_rules().items():
         by_rule.setdefault(rule, []).append(name)
-    alternatives = [f"(<|, )({'|'.join(sorted(names))}): (?!{_ALLOWED[rule]})"
+    alternatives = [f"(?:{'|'.join(sorted(names))}): (?!{_ALLOWED[rule]})"
                     for rule, names in sorted(by_rule.items())]
-    return "|".join(alternatives)
+    # One shared prefix: at most positions the scan fails on its first character.
+    return f"(?:<|, )(?:{'|'.join(alternatives)})"
 
 
 def _int_ranges_sql(doc: str) -> str:
