@@ -44,10 +44,6 @@ def _let(value: str, var: str, body: str) -> str:
     return f"element_at(transform(array({value}), {var} -> {body}), 1)"
 
 
-def _field(value: str, name: str) -> str:
-    return f"try_variant_get({value}, {_sql_text('$.' + name)}, 'variant')"
-
-
 def _expected_name(dtype: T.DataType) -> str:
     if isinstance(dtype, T.StringType):
         return "string"
@@ -58,62 +54,79 @@ def _expected_name(dtype: T.DataType) -> str:
     raise TypeError(f"no JSON rule for {dtype}")
 
 
-def _value_failures(value: str, dtype: T.DataType, path: str, depth: int,
-                    also_integer: bool = False, string_or_object: bool = False) -> str:
-    """SQL for every failing value under ``value`` (a variant; NULL when absent).
+def _rule(f: T.StructField, top: bool) -> str:
+    """Name of the type rule of a field: string, int, boolean, list, busqueda or raw."""
+    if top and f.name == "busqueda_id":
+        return "busqueda"
+    if top and f.name == "raw_response":
+        return "raw"
+    if isinstance(f.dataType, T.ArrayType):
+        return "list"
+    return _expected_name(f.dataType)
+
+
+def _level_failures(obj: str, struct: T.StructType, path: str, depth: int,
+                    top: bool = False) -> str:
+    """SQL for every failing value among the keys of the object ``obj`` (a variant).
 
-    A value that fails is reported once and not searched further.
+    One block serves a whole level: it walks the keys present, looks each
+    known key's rule up in a literal map, and checks the value's JSON type.
+    A list value descends into its elements; a value that fails is reported
+    once and not searched further. ``path`` is the SQL text of the path prefix.
     """
-    v, k = f"v{depth}", f"k{depth}"
-    skip = f"{k} IS NULL OR {k} = 'null'"
-    if string_or_object:
-        body = (f"CASE WHEN {skip} OR {k} IN ('string', 'object') THEN {_NO_FAILURES} "
-                f"ELSE {_failure(path, 'string or object', k)} END")
-    elif isinstance(dtype, T.ArrayType):
-        e, i = f"e{depth}", f"i{depth}"
-        element_path = f"concat({path}, '[', CAST({i} AS STRING), ']')"
-        element = _element_failures(e, dtype.elementType, element_path, depth + 1)
-        body = (f"CASE WHEN {skip} THEN {_NO_FAILURES} "
-                f"WHEN {k} <> 'array' THEN {_failure(path, 'array', k)} "
-                f"ELSE flatten(transform(try_variant_get({v}, '$', 'array<variant>'), "
-                f"({e}, {i}) -> {element})) END")
+    fields = [f for f in struct.fields if not (top and f.name == KEY)]
+    rules = "map(" + ", ".join(f"{_sql_text(f.name)}, {_sql_text(_rule(f, top))}"
+                               for f in fields) + ")"
+    x, k, r = f"x{depth}", f"k{depth}", f"r{depth}"
+    key_path = f"concat({path}, {x}.key)"
+    lists = [f for f in fields if isinstance(f.dataType, T.ArrayType)]
+    if lists:
+        branches = " ".join(
+            f"WHEN {_sql_text(f.name)} THEN "
+            f"{_element_failures(f'{x}.value', f.dataType.elementType, key_path, depth + 1)}"
+            for f in lists)
+        descend = f"CASE {x}.key {branches} END"
     else:
-        if isinstance(dtype, T.StringType):
-            ok = f"{k} IN ('string', 'integer')" if also_integer else f"{k} = 'string'"
-        elif isinstance(dtype, T.IntegerType):
-            ok = (f"({k} = 'integer' AND try_variant_get({v}, '$', 'bigint') "
-                  f"BETWEEN {_INT_MIN} AND {_INT_MAX})")
-        elif isinstance(dtype, T.BooleanType):
-            ok = f"{k} = 'boolean'"
-        else:
-            raise TypeError(f"no JSON rule for {dtype}")
-        body = (f"CASE WHEN {skip} OR {ok} THEN {_NO_FAILURES} "
-                f"ELSE {_failure(path, _expected_name(dtype), k)} END")
-    return _let(value, v, _let(json_type_sql(v, f"s{depth}"), k, body))
-
-
-def _element_failures(element: str, struct: T.StructType, path: str, depth: int) -> str:
-    t = f"t{depth}"
-    fields = ", ".join(
-        _value_failures(_field(element, f.name), f.dataType,
-                        f"concat({path}, {_sql_text('.' + f.name)})", depth)
-        for f in struct.fields)
+        descend = _NO_FAILURES
+
+    def check(ok: str, expected: str) -> str:
+        return f"IF({ok}, {_NO_FAILURES}, {_failure(key_path, expected, k)})"
+
+    in_int_range = (f"try_variant_get({x}.value, '$', 'bigint') "
+                    f"BETWEEN {_INT_MIN} AND {_INT_MAX}")
+    body = (f"CASE WHEN {k} IS NULL OR {k} = 'null' THEN {_NO_FAILURES} "
+            f"WHEN {r} = 'string' THEN {check(_in(k, 'string'), 'string')} "
+            f"WHEN {r} = 'busqueda' THEN {check(_in(k, 'string', 'integer'), 'string')} "
+            f"WHEN {r} = 'raw' THEN {check(_in(k, 'string', 'object'), 'string or object')} "
+            f"WHEN {r} = 'int' THEN {check(_in(k, 'integer') + ' AND ' + in_int_range, 'int')} "
+            f"WHEN {r} = 'boolean' THEN {check(_in(k, 'boolean'), 'boolean')} "
+            f"WHEN {k} <> 'array' THEN {_failure(key_path, 'array', k)} "
+            f"ELSE {descend} END")
+    typed = _let(json_type_sql(f"{x}.value", f"s{depth}"), k, body)
+    present = (f"filter(map_entries(try_variant_get({obj}, '$', 'map<string,variant>')), "
+               f"{x} -> map_contains_key({rules}, {x}.key))")
+    return (f"flatten(transform({present}, {x} -> "
+            f"{_let(f'element_at({rules}, {x}.key)', r, typed)}))")
+
+
+def _in(kind: str, *names: str) -> str:
+    return f"{kind} IN ({', '.join(_sql_text(n) for n in names)})"
+
+
+def _element_failures(value: str, struct: T.StructType, path: str, depth: int) -> str:
+    """SQL for every failing value inside the elements of the list ``value``."""
+    e, i, t = f"e{depth}", f"i{depth}", f"t{depth}"
+    element_path = f"concat({path}, '[', CAST({i} AS STRING), ']')"
+    inner = _level_failures(e, struct, f"concat({element_path}, '.')", depth)
     body = (f"CASE WHEN {t} = 'null' THEN {_NO_FAILURES} "
-            f"WHEN {t} <> 'object' THEN {_failure(path, 'struct', t)} "
-            f"ELSE concat({fields}) END")
-    return _let(json_type_sql(element, f"s{depth}"), t, body)
+            f"WHEN {t} <> 'object' THEN {_failure(element_path, 'struct', t)} "
+            f"ELSE {inner} END")
+    return (f"flatten(transform(try_variant_get({value}, '$', 'array<variant>'), "
+            f"({e}, {i}) -> {_let(json_type_sql(e, f's{depth}e'), t, body)}))")
 
 
 def _exact_failures_sql(doc: str) -> str:
-    parts = []
-    for f in RECORD_SCHEMA.fields:
-        if f.name == KEY:
-            continue
-        parts.append(_value_failures(
-            _field(f"`{doc}`", f.name), f.dataType, _sql_text(f.name), 0,
-            also_integer=f.name == "busqueda_id",
-            string_or_object=f.name == "raw_response"))
-    return "concat(" + ", ".join(parts) + ")"
+    return _level_failures(f"`{doc}`", RECORD_SCHEMA, "''", 0, top=True)
 
 
 # Allowed variant schemas per field, as regular expressions over the text of

@@ -79,7 +79,7 @@ def test_generated_payloads_match_the_model(spark, payloads, ascii_only):
     for row in rows:
         reason, obj, fails = model.classify(texts[row.i], binary=False)
         assert row.reason == reason, texts[row.i]
-        assert [tuple(f) for f in (row._failures or [])] == fails, texts[row.i]
+        assert sorted(tuple(f) for f in (row._failures or [])) == sorted(fails), texts[row.i]
         if reason is None:
             got = row.asDict(recursive=True)
             assert _same(got, model.build_record(obj, "K")), texts[row.i]
