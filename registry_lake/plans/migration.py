@@ -116,13 +116,13 @@ def delete_legacy_objects(spark: SparkSession, inventory: DataFrame, root: str,
     """Delete every object inside each legacy folder; per folder, planned and deleted counts.
 
     The plan is written before anything is deleted. Folder names that are
-    empty or contain ``..`` are refused. A failure in one folder does not stop
-    the others.
+    empty or contain ``..`` are refused: their objects stay planned and are
+    never deleted. A failure in one folder does not stop the others.
     """
     run_dir = run_dir or new_run_dir(spark, "cleanup")
-    plan = layout.cleanup_plan(inventory, reserved).where(~F.col(KEY).contains(".."))
-    plan = _write(plan, f"{run_dir}/delete_plan")
-    done = _write(store.delete_objects(plan.select("key"), root), f"{run_dir}/delete_status")
+    plan = _write(layout.cleanup_plan(inventory, reserved), f"{run_dir}/delete_plan")
+    allowed = plan.where((F.col(KEY) != "") & ~F.col(KEY).contains(".."))
+    done = _write(store.delete_objects(allowed.select("key"), root), f"{run_dir}/delete_status")
     joined = plan.join(done, "key", "left")
     return joined.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("planned_objects"),

@@ -105,3 +105,19 @@ def test_command_line_exit_status(spark, data_dir, scratch):
     assert cli.main(["validate", "--lake", lake, "--strict",
                      "--output-dir", os.path.join(scratch, "report")]) == 1
     assert spark.read.parquet(os.path.join(scratch, "report")).count() > 0
+
+
+def test_cleanup_refuses_folders_with_dots(spark, scratch):
+    # made-up listing: a folder whose name contains '..' is planned but never deleted
+    for key in ("a..b/x.txt", "ok/y.txt"):
+        os.makedirs(os.path.dirname(os.path.join(scratch, key)), exist_ok=True)
+        with open(os.path.join(scratch, key), "wb") as f:
+            f.write(b"1")
+    inventory = store.list_objects(spark, scratch)
+    counts = {r.partida_registral: (r.planned_objects, r.deleted_objects)
+              for r in migration.delete_legacy_objects(
+                  spark, inventory, scratch, run_dir=os.path.join(scratch, "_run"),
+                  reserved=("_run",)).collect()}
+    assert counts == {"a..b": (1, 0), "ok": (1, 1)}
+    assert os.path.exists(os.path.join(scratch, "a..b/x.txt"))
+    assert not os.path.exists(os.path.join(scratch, "ok/y.txt"))
