@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.functions.keys import legacy_metadata_key
-from registry_lake.operators import saves
+from registry_lake.operators import ingest, saves
 from registry_lake.operators.ingest import FAILURES
 from registry_lake.plans import migration, sql
 from registry_lake.schema import KEY
@@ -42,6 +42,24 @@ def upsert_records(spark: SparkSession, lake_dir: str, output_dir: str | None =
     return present_lists(read_index(spark, out))
 
 
+def metadata_rejects(spark: SparkSession, lake_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Legacy folders whose metadata cannot become a record, written as a quarantine table.
+
+    The ingest is staged once in the run folder; the clean records go to
+    ``curated`` and the rejects, with their first reason, to ``rejects`` beside
+    it. Returns the written rejects.
+    """
+    lake = Lake(spark, lake_dir)
+    run_dir = run_dir or migration.new_run_dir(spark, "ingest")
+    staged = f"{run_dir}/ingest"
+    ingest.ingest_legacy(lake.inventory, lake.metadata_files).write \
+        .option("compression", "zstd").parquet(staged)
+    ingested = spark.read.parquet(staged)
+    write_index(ingest.accepted(ingested), f"{run_dir}/curated")
+    ingest.rejected(ingested).write.option("compression", "zstd").parquet(f"{run_dir}/rejects")
+    return spark.read.parquet(f"{run_dir}/rejects")
+
+
 def register_table(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Register the curated table for SQL and describe its columns."""
     return sql.register_lake_table(spark, lake_dir)
