@@ -222,3 +222,22 @@ def diagnose_columns(ingested: DataFrame) -> DataFrame:
     """Every wrongly typed value of bad_type folders: path, expected and found type."""
     bad = ingested.where(F.col(REASON) == "bad_type")
     return bad.select(KEY, F.inline(FAILURES)).select(KEY, "path", "expected", "found")
+
+
+def office_name_variants(index: DataFrame) -> DataFrame:
+    """Office names that differ only by case or surrounding blanks, with records per spelling.
+
+    One row per spelling of a name that has two or more spellings: the
+    normalised name (blanks trimmed, upper case), the spelling as stored, its
+    records and distinct ids. Grouping is by spelling first, so a large office
+    costs one partially aggregated row per task.
+    """
+    spellings = (index.where(F.col("oficina_registral").isNotNull())
+                 .groupBy("oficina_registral")
+                 .agg(F.count(F.lit(1)).alias("records"),
+                      F.count_distinct(KEY).alias("distinct_ids"))
+                 .withColumn("office", F.upper(F.trim(F.col("oficina_registral")))))
+    variants = spellings.groupBy("office").agg(F.count(F.lit(1)).alias("_spellings"))
+    return (spellings.join(variants.where(F.col("_spellings") >= 2), "office", "left_semi")
+            .select("office", F.col("oficina_registral").alias("spelling"), "records",
+                    "distinct_ids"))

@@ -258,3 +258,18 @@ def upload_manifest(index: DataFrame, inventory: DataFrame, root: str, as_of,
     return pending.select(
         KEY, key.alias("key"), object_uri(root, key).alias("uri"), F.lit("PUT").alias("method"),
         F.lit("application/json").alias("content_type"), expires.alias("expires_at"))
+
+
+def output_freshness_by_prefix(index: DataFrame, inventory: DataFrame, as_of,
+                               ttl: int = DEFAULT_OUTPUT_TTL,
+                               prefixes=OUTPUT_PREFIXES) -> DataFrame:
+    """Per output prefix: outputs that are fresh, stale, and orphaned (no curated record)."""
+    outs = output_objects(inventory, prefixes)
+    ids = _index_ids(index).select(F.col(KEY).alias("_id"), F.lit(True).alias("_known"))
+    joined = outs.join(ids, outs[KEY] == ids["_id"], "left")
+    is_fresh = fresh(F.col("last_modified"), as_of, ttl)
+    return joined.groupBy("prefix").agg(
+        F.count(F.lit(1)).alias("outputs"),
+        F.count_if(is_fresh).alias("fresh"),
+        F.count_if(~is_fresh).alias("stale"),
+        F.count_if(F.col("_known").isNull()).alias("orphaned"))

@@ -381,3 +381,17 @@ def conform_schema(spark: SparkSession, lake_dir: str) -> DataFrame:
 def encode_raw_response(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per save payload: the JSON type of raw_response and its stored text."""
     return saves.raw_response_report(Lake(spark, lake_dir).saves)
+
+
+# -- further reports ---------------------------------------------------------
+
+def office_name_variants(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Office spellings that differ only by case or blanks, to plan a normalisation."""
+    return quality.office_name_variants(Lake(spark, lake_dir).index)
+
+
+def output_freshness_by_prefix(spark: SparkSession, lake_dir: str,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per output prefix: fresh, stale and orphaned derived outputs."""
+    lake = Lake(spark, lake_dir)
+    return status.output_freshness_by_prefix(lake.index, lake.inventory, as_of)
