@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from registry_lake.functions.records import encode_raw_response, record_from_json, stringify_busqueda_id
 from registry_lake.functions.json import field, json_type
 from registry_lake.operators.ingest import DOC, FAILURES, REASON, parse_payloads
+from registry_lake.operators.keysets import drop_keys, keep_keys
 from registry_lake.operators.partitioning import spread
 from registry_lake.schema import KEY, RECORD_COLUMNS
 
@@ -78,7 +79,7 @@ def upsert_records(index: DataFrame, saves: DataFrame,
     the winning save; all other rows stay unchanged, repeats included.
     """
     latest = latest_saves(saves, classified).select(*RECORD_COLUMNS)
-    kept = index.join(latest.select(KEY), KEY, "left_anti")
+    kept = drop_keys(index, latest.select(KEY), bound=saves.select(KEY))
     return kept.select(*RECORD_COLUMNS).unionByName(latest)
 
 
@@ -87,7 +88,8 @@ def index_change_report(index: DataFrame, saves: DataFrame) -> DataFrame:
     valid = classify_saves(saves).where(F.col(REASON).isNull())
     won = valid.groupBy(KEY).agg(F.max("seq").alias("seq"),
                                  F.count_distinct("seq").alias("saves"))
-    before = index.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_before"))
+    touched = keep_keys(index.select(KEY), won.select(KEY), bound=saves.select(KEY))
+    before = touched.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_before"))
     joined = won.join(before, KEY, "left")
     rows_before = F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint")
     change = F.when(rows_before == 0, F.lit("inserted")).otherwise(F.lit("replaced"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.records import record_from_json
 from registry_lake.operators.ingest import DOC
+from registry_lake.operators.keysets import drop_keys, keep_keys
 from registry_lake.operators.saves import SAVE_COLUMNS, save_rejects, winning_saves
 from registry_lake.schema import KEY, RECORD_COLUMNS
 
@@ -65,11 +66,12 @@ def merge_saves(base: DataFrame, batch: DataFrame) -> DataFrame:
     """``base`` (record columns plus ``_seq``) after applying one batch of saves."""
     won = winning_saves(batch)
     rows = won.select(*record_from_json(F.col(DOC), F.col(KEY)), F.col("seq").alias(SEQ))
-    stored = base.groupBy(KEY).agg(F.max(SEQ).alias("_stored"))
+    touched = keep_keys(base.select(KEY, SEQ), rows.select(KEY), bound=batch.select(KEY))
+    stored = touched.groupBy(KEY).agg(F.max(SEQ).alias("_stored"))
     newer = (rows.join(stored, KEY, "left")
              .where(F.col("_stored").isNull() | (F.col(SEQ) > F.col("_stored")))
              .drop("_stored"))
-    kept = base.join(newer.select(KEY), KEY, "left_anti")
+    kept = drop_keys(base, newer.select(KEY), bound=batch.select(KEY))
     return kept.select(*RECORD_COLUMNS, SEQ).unionByName(newer.select(*RECORD_COLUMNS, SEQ))
 
 

@@ -46,3 +46,17 @@ def test_probes_with_a_hot_requested_id(spark, data_dir, monkeypatch):
     assert skew.hot_keys(lake_requests, F.col("partida_registral")) is not None
     for n in names:
         assert _rows(getattr(reports, n)(spark, lake)) == plain[n], n
+
+
+def test_key_sets_broadcast_or_shuffle_alike(spark, monkeypatch):
+    from registry_lake.operators import keysets
+
+    table = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), ("c", 5)],
+                                  "partida_registral string, v int")
+    keys = spark.createDataFrame([("b",), ("c",), ("z",), (None,)], "partida_registral string")
+    small = (_rows(keysets.keep_keys(table, keys)), _rows(keysets.drop_keys(table, keys)))
+    monkeypatch.setattr(keysets, "MAX_BROADCAST_KEYS", 0)
+    large = (_rows(keysets.keep_keys(table, keys)), _rows(keysets.drop_keys(table, keys)))
+    assert small == large
+    assert small[0] == [("b", 2), ("b", 3), ("c", 5)]
+    assert small[1] == sorted([("a", 1), (None, 4)], key=repr)
