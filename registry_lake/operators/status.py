@@ -24,6 +24,7 @@ from registry_lake.functions.keys import (
     DOCUMENT_PREFIX, DOCUMENT_SUFFIX, LINKED_PREFIX, OUTPUT_PREFIXES, document_key,
     legacy_metadata_key, legacy_pdf_key, object_uri, output_id, output_key, top_level)
 from registry_lake.operators.layout import document_ids
+from registry_lake.operators.keysets import keep_keys
 from registry_lake.operators.skew import balanced_join
 from registry_lake.schema import KEY
 
@@ -66,17 +67,23 @@ def _probe(requests: DataFrame, key: Column, inventory: DataFrame, *cols: str) -
     Listing columns are null when the key is not listed.
     """
     probed = requests.withColumn("_probe", key)
-    listing = _listing(inventory, *cols)
+    listing = _requested(_listing(inventory, *cols), probed.select(F.col("_probe").alias("_key")))
     return balanced_join(probed, listing, F.col("_probe"), "_key", "left")
 
 
+def _requested(listing: DataFrame, keys: DataFrame) -> DataFrame:
+    """Listing rows whose ``_key`` is requested, filtered where the listing is read."""
+    return keep_keys(listing, keys, key="_key")
+
+
 def _index_ids(index: DataFrame) -> DataFrame:
     return index.select(KEY).distinct()
 
 
 def metadata_exists(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Per request: whether the curated table holds exactly that id."""
-    hits = _index_ids(index).select(F.col(KEY).alias("_id"), F.lit(True).alias("_hit"))
+    stored = keep_keys(index.select(KEY), requests.select(KEY))
+    hits = _index_ids(stored).select(F.col(KEY).alias("_id"), F.lit(True).alias("_hit"))
     joined = balanced_join(requests, hits, F.col(KEY), "_id", "left")
     return joined.select("request_id", KEY,
                          F.coalesce(F.col("_hit"), F.lit(False)).alias("has_metadata"))
@@ -108,6 +115,7 @@ def objects_exist(requests: DataFrame, inventory: DataFrame) -> DataFrame:
                  output_key(F.col("output_prefix"), KEY).alias("key")))
     probes = requests.select("request_id", F.inline(kinds))
     listing = _listing(inventory, "size", "last_modified")
+    listing = _requested(listing, probes.select(F.col("key").alias("_key")))
     joined = balanced_join(probes, listing, F.col("key"), "_key", "left")
     return joined.select("request_id", "kind", "key",
                          F.col("_key").isNotNull().alias("exists"),
