@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.keys import RESERVED_PREFIXES, document_key, legacy_pdf_key
 from registry_lake.operators import ingest, layout
+from registry_lake.operators.keysets import drop_keys
 from registry_lake.operators.quality import preview_records
 from registry_lake.operators.reconcile import verification_report
 from registry_lake.schema import KEY, RECORD_COLUMNS
@@ -224,7 +225,8 @@ def migrate_layout(spark: SparkSession, inventory: DataFrame, metadata_files: Da
     records = ingest.accepted(staged)
     if not replace and index_dir is not None:
         current = read_index(spark, index_dir)
-        records = current.join(records.select(KEY), KEY, "left_anti").unionByName(records)
+        kept = drop_keys(current, records.select(KEY), bound=folders)
+        records = kept.select(*RECORD_COLUMNS).unionByName(records)
     if dry_run:
         _replace_local_table(spark, records, table_dir)
     else:
