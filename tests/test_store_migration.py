@@ -121,3 +121,21 @@ def test_cleanup_refuses_folders_with_dots(spark, scratch):
     assert counts == {"a..b": (1, 0), "ok": (1, 1)}
     assert os.path.exists(os.path.join(scratch, "a..b/x.txt"))
     assert not os.path.exists(os.path.join(scratch, "ok/y.txt"))
+
+
+def test_migration_into_an_existing_table_keeps_other_rows(spark, scratch):
+    from registry_lake.schema import RECORD_SCHEMA_NULLABLE
+    from registry_lake.sources.index import write_index
+
+    _tree(scratch)
+    existing = os.path.join(scratch, "_existing")
+    rows = [("ZZZ", "1") + (None,) * 10, ("00708079", "old") + (None,) * 10]
+    write_index(spark.createDataFrame(rows, RECORD_SCHEMA_NULLABLE), existing)
+    inventory = store.list_objects(spark, scratch).where(~F.col("key").startswith("_"))
+    bodies = store.read_objects(inventory.where(F.col("key").endswith("/metadata.json")), scratch)
+    metadata_files = bodies.where("found").select("key", F.col("content").alias("body"))
+    run = migration.migrate_layout(spark, inventory, metadata_files, scratch, replace=False,
+                                   index_dir=existing, skip_pdfs=True,
+                                   run_dir=os.path.join(scratch, "_run"))
+    got = {r.partida_registral: r.busqueda_id for r in run.records.collect()}
+    assert got == {"ZZZ": "1", "00708079": "7"}
