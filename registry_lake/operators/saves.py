@@ -88,7 +88,9 @@ def index_change_report(index: DataFrame, saves: DataFrame) -> DataFrame:
     valid = classify_saves(saves).where(F.col(REASON).isNull())
     won = valid.groupBy(KEY).agg(F.max("seq").alias("seq"),
                                  F.count_distinct("seq").alias("saves"))
-    touched = keep_keys(index.select(KEY), won.select(KEY), bound=saves.select(KEY))
+    # Rows are counted for every id the batch names; ids without a valid save
+    # fall away in the join below. The ids come from the raw feed, unparsed.
+    touched = keep_keys(index.select(KEY), saves.select(KEY))
     before = touched.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_before"))
     joined = won.join(before, KEY, "left")
     rows_before = F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint")

@@ -62,11 +62,14 @@ def latest_version(spark: SparkSession, table_root: str) -> str | None:
     return f"{table_root}/versions/{versions[-1]}" if versions else None
 
 
-def merge_saves(base: DataFrame, batch: DataFrame) -> DataFrame:
-    """``base`` (record columns plus ``_seq``) after applying one batch of saves."""
-    won = winning_saves(batch)
-    rows = won.select(*record_from_json(F.col(DOC), F.col(KEY)), F.col("seq").alias(SEQ))
-    touched = keep_keys(base.select(KEY, SEQ), rows.select(KEY), bound=batch.select(KEY))
+def merge_saves(base: DataFrame, batch: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """``base`` (record columns plus ``_seq``) after applying one batch of saves.
+
+    ``rows`` may carry the batch's winning records (see :func:`batch_winners`)
+    when the caller keeps them persisted.
+    """
+    rows = batch_winners(batch) if rows is None else rows
+    touched = keep_keys(base.select(KEY, SEQ), batch.select(KEY))
     stored = touched.groupBy(KEY).agg(F.max(SEQ).alias("_stored"))
     newer = (rows.join(stored, KEY, "left")
              .where(F.col("_stored").isNull() | (F.col(SEQ) > F.col("_stored")))
@@ -75,6 +78,12 @@ def merge_saves(base: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.select(*RECORD_COLUMNS, SEQ).unionByName(newer.select(*RECORD_COLUMNS, SEQ))
 
 
+def batch_winners(batch: DataFrame) -> DataFrame:
+    """Each key's winning save in a batch, as a record with its ``_seq``."""
+    won = winning_saves(batch)
+    return won.select(*record_from_json(F.col(DOC), F.col(KEY)), F.col("seq").alias(SEQ))
+
+
 def _apply_batch(initial: DataFrame, table_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -86,8 +95,10 @@ def _apply_batch(initial: DataFrame, table_root: str):
         batch = batch.select(*SAVE_COLUMNS).persist()
         save_rejects(batch).write.mode("overwrite").option("compression", "zstd") \
             .parquet(f"{table_root}/quarantine/{batch_id}")
-        merge_saves(base, batch).write.mode("overwrite").option("compression", "zstd") \
+        rows = batch_winners(batch).persist()
+        merge_saves(base, batch, rows).write.mode("overwrite").option("compression", "zstd") \
             .parquet(f"{table_root}/versions/{batch_id}")
+        rows.unpersist()
         batch.unpersist()
     return run
 
