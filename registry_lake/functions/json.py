@@ -131,8 +131,3 @@ def _path_step(name: str) -> str:
     if name.replace("_", "a").isalnum():
         return name
     return "['" + name.replace("'", "\\'") + "']"
-
-
-def json_text(value: Column) -> Column:
-    """Compact JSON text of a variant."""
-    return F.to_json(value)

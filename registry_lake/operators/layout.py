@@ -53,14 +53,6 @@ def document_ids(inventory: DataFrame) -> DataFrame:
             .distinct())
 
 
-def document_objects(inventory: DataFrame) -> DataFrame:
-    """Listed document objects with the id their key names: key, partida_registral, size."""
-    return (inventory
-            .where(F.col("key").startswith(DOCUMENT_PREFIX))
-            .select("key", document_id("key").alias(KEY), "size", "last_modified")
-            .where(F.col(KEY).isNotNull()))
-
-
 # Up to this many ranked rows meet in one task; larger limits rank in parallel.
 TOP_N_IN_ONE_TASK = 100_000
 
