@@ -1,18 +1,22 @@
 """Keeping the curated table current from the save feed, read as a stream.
 
-Each micro-batch is merged into the previous version of the table with
-``foreachBatch``. Stored rows carry the ``seq`` of the save that produced them
-(null for rows that predate the stream), and a key is replaced only by a valid
-save with a larger ``seq``: a late arrival never overwrites a newer row, and a
-redelivered save changes nothing.
-
-Exactly-once across restarts: micro-batch ``N`` reads the newest version
-older than ``N`` and writes version ``N`` (and its quarantined saves) to
-folders named by ``N``, overwriting any partial attempt. When the query restarts
-from its checkpoint, Spark replays an uncommitted batch with the same id and
-the same input, so the replay rebuilds exactly the same version. Readers take
-the newest complete version; a version becomes visible only when its
-``_SUCCESS`` marker is written, which makes each replacement atomic.
+The table is kept as a log. Each micro-batch writes only its own winning
+saves, as records with the ``seq`` that produced them, to ``deltas/<batch>``
+(and its rejected saves to ``quarantine/<batch>``); it never reads or rewrites
+the table, so a micro-batch costs in proportion to its saves, not to the table.
+Readers see the newest snapshot, or the initial table, merged with every later
+delta: per key the row with the largest ``seq`` wins, rows that predate the
+stream lose to any save, and keys no save touched keep their rows, repeats
+included. A late arrival with a smaller ``seq`` therefore never replaces a
+newer row, and a redelivered save changes nothing. Every ``compact_every``
+micro-batches the merged view is written as ``snapshots/<batch>`` so that
+readers merge only a bounded number of deltas.
+
+Exactly-once across restarts: a micro-batch's files are named by its batch id
+and overwritten by a replay. When the query restarts from its checkpoint,
+Spark replays an uncommitted batch with the same id and the same input, so the
+replay writes the same files. A delta or snapshot is visible only once its
+``_SUCCESS`` marker exists, so readers always see whole micro-batches.
 """
 
 from __future__ import annotations
@@ -27,13 +31,14 @@ from registry_lake.operators.saves import SAVE_COLUMNS, save_rejects, winning_sa
 from registry_lake.schema import KEY, RECORD_COLUMNS
 
 SEQ = "_seq"
+COMPACT_EVERY = 20
 
 
-def _versions(spark: SparkSession, table_root: str) -> list[int]:
-    """Complete version numbers under ``table_root``, oldest first."""
+def _complete(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the complete parts (with ``_SUCCESS``) under ``folder``, oldest first."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{table_root}/versions")
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(conf)
     if not fs.exists(path):
         return []
@@ -57,68 +62,87 @@ def read_feed(spark: SparkSession, path: str, schema, files_per_batch: int = 1)
     return reader.parquet(path)
 
 
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    versions = _versions(spark, table_root)
-    return f"{table_root}/versions/{versions[-1]}" if versions else None
-
-
-def merge_saves(base: DataFrame, batch: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """``base`` (record columns plus ``_seq``) after applying one batch of saves.
-
-    ``rows`` may carry the batch's winning records (see :func:`batch_winners`)
-    when the caller keeps them persisted.
-    """
-    rows = batch_winners(batch) if rows is None else rows
-    touched = keep_keys(base.select(KEY, SEQ), batch.select(KEY))
-    stored = touched.groupBy(KEY).agg(F.max(SEQ).alias("_stored"))
-    newer = (rows.join(stored, KEY, "left")
-             .where(F.col("_stored").isNull() | (F.col(SEQ) > F.col("_stored")))
-             .drop("_stored"))
-    kept = drop_keys(base, newer.select(KEY), bound=batch.select(KEY))
-    return kept.select(*RECORD_COLUMNS, SEQ).unionByName(newer.select(*RECORD_COLUMNS, SEQ))
-
-
 def batch_winners(batch: DataFrame) -> DataFrame:
     """Each key's winning save in a batch, as a record with its ``_seq``."""
     won = winning_saves(batch)
     return won.select(*record_from_json(F.col(DOC), F.col(KEY)), F.col("seq").alias(SEQ))
 
 
-def _apply_batch(initial: DataFrame, table_root: str):
+def merge_deltas(base: DataFrame, deltas: DataFrame) -> DataFrame:
+    """``base`` (record columns plus ``_seq``, null before the stream) with ``deltas`` applied.
+
+    For each key in ``deltas`` one row wins: the one with the largest ``_seq``
+    among the deltas and the base rows that carry a ``_seq``. Other base rows
+    are kept as they are. Only the base rows of touched keys meet the deltas;
+    the rest of the base is filtered where it is read.
+    """
+    delta_keys = deltas.select(KEY)
+    untouched = drop_keys(base, delta_keys)
+    contenders = keep_keys(base, delta_keys).where(F.col(SEQ).isNotNull())
+    candidates = deltas.select(*RECORD_COLUMNS, SEQ).unionByName(
+        contenders.select(*RECORD_COLUMNS, SEQ))
+    winner = F.max_by(F.struct(*RECORD_COLUMNS, SEQ), SEQ).alias("_w")
+    winners = candidates.groupBy(KEY).agg(winner).select("_w.*")
+    return untouched.select(*RECORD_COLUMNS, SEQ).unionByName(winners)
+
+
+def table_view(spark: SparkSession, table_root: str, initial: DataFrame,
+               upto: int | None = None, snapshots_before: int | None = None) -> DataFrame:
+    """The table as of batch ``upto`` (default: the newest complete batch), with ``_seq``.
+
+    Only snapshots older than ``snapshots_before`` are used when it is given,
+    so that a snapshot being rewritten is never its own input.
+    """
+    newest = upto
+    if snapshots_before is not None:
+        newest = snapshots_before - 1 if newest is None else min(newest, snapshots_before - 1)
+    snapshots = [s for s in _complete(spark, f"{table_root}/snapshots")
+                 if newest is None or s <= newest]
+    if snapshots:
+        start = snapshots[-1]
+        base = spark.read.parquet(f"{table_root}/snapshots/{start}")
+    else:
+        start = -1
+        base = initial.select(*RECORD_COLUMNS, F.lit(None).cast("bigint").alias(SEQ))
+    deltas = [d for d in _complete(spark, f"{table_root}/deltas")
+              if d > start and (upto is None or d <= upto)]
+    if not deltas:
+        return base
+    paths = [f"{table_root}/deltas/{d}" for d in deltas]
+    return merge_deltas(base, spark.read.parquet(*paths))
+
+
+def _apply_batch(initial: DataFrame, table_root: str, compact_every: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        older = [v for v in _versions(spark, table_root) if v < batch_id]
-        if older:
-            base = spark.read.parquet(f"{table_root}/versions/{older[-1]}")
-        else:
-            base = initial.select(*RECORD_COLUMNS, F.lit(None).cast("bigint").alias(SEQ))
         batch = batch.select(*SAVE_COLUMNS).persist()
         save_rejects(batch).write.mode("overwrite").option("compression", "zstd") \
             .parquet(f"{table_root}/quarantine/{batch_id}")
-        rows = batch_winners(batch).persist()
-        merge_saves(base, batch, rows).write.mode("overwrite").option("compression", "zstd") \
-            .parquet(f"{table_root}/versions/{batch_id}")
-        rows.unpersist()
+        batch_winners(batch).write.mode("overwrite").option("compression", "zstd") \
+            .parquet(f"{table_root}/deltas/{batch_id}")
         batch.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            snapshot = table_view(spark, table_root, initial, upto=batch_id,
+                                  snapshots_before=batch_id)
+            snapshot.write.mode("overwrite").option("compression", "zstd") \
+                .parquet(f"{table_root}/snapshots/{batch_id}")
     return run
 
 
 def start_streaming_upsert(spark: SparkSession, saves_stream: DataFrame, initial: DataFrame,
-                           table_root: str, checkpoint: str, available_now: bool = True):
-    """Start the query that folds ``saves_stream`` into versions under ``table_root``."""
+                           table_root: str, checkpoint: str, available_now: bool = True,
+                           compact_every: int = COMPACT_EVERY):
+    """Start the query that folds ``saves_stream`` into the log under ``table_root``."""
     writer = (saves_stream.writeStream
-              .foreachBatch(_apply_batch(initial, table_root))
+              .foreachBatch(_apply_batch(initial, table_root, compact_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_table(spark: SparkSession, table_root: str, initial: DataFrame) -> DataFrame:
-    """The newest complete version, or ``initial`` before the first batch."""
-    path = latest_version(spark, table_root)
-    if path is None:
-        return initial.select(*RECORD_COLUMNS)
-    return spark.read.parquet(path).select(*RECORD_COLUMNS)
+    """The table after every complete micro-batch: the twelve record columns."""
+    return table_view(spark, table_root, initial).select(*RECORD_COLUMNS)
 
 
 def quarantine(spark: SparkSession, table_root: str) -> DataFrame:

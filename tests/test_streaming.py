@@ -6,6 +6,8 @@ stream reads one file per micro-batch.
 
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,10 @@ def _write_parts(feed, folder, parts):
     return [os.path.join(folder, f"part-{i:02d}") for i in range(1, parts + 1)]
 
 
-def _run(spark, feed_dir, schema, index, root):
+def _run(spark, feed_dir, schema, index, root, compact_every):
     stream = read_feed(spark, feed_dir, schema)
-    query = start_streaming_upsert(spark, stream, index, f"{root}/table", f"{root}/checkpoint")
+    query = start_streaming_upsert(spark, stream, index, f"{root}/table", f"{root}/checkpoint",
+                                   compact_every=compact_every)
     query.awaitTermination()
     query.stop()
 
@@ -41,7 +44,8 @@ def _move_in(part, feed_dir):
             os.replace(os.path.join(part, name), os.path.join(feed_dir, os.path.basename(part) + ".parquet"))
 
 
-def test_restarts_give_the_batch_result(spark, data_dir, scratch):
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_restarts_give_the_batch_result(spark, data_dir, scratch, compact_every):
     lake = Lake(spark, f"{data_dir}/sf0.01")
     feed, index = lake.saves, lake.index
     parts = _write_parts(feed, os.path.join(scratch, "parts"), 4)
@@ -51,10 +55,10 @@ def test_restarts_give_the_batch_result(spark, data_dir, scratch):
 
     for part in parts[:2]:
         _move_in(part, feed_dir)
-    _run(spark, feed_dir, feed.schema, index, root)
+    _run(spark, feed_dir, feed.schema, index, root, compact_every)
     for part in parts[2:]:
         _move_in(part, feed_dir)
-    _run(spark, feed_dir, feed.schema, index, root)
+    _run(spark, feed_dir, feed.schema, index, root, compact_every)
 
     # forget the last commit: the restart replays that micro-batch
     commits = os.path.join(root, "checkpoint", "commits")
@@ -62,9 +66,11 @@ def test_restarts_give_the_batch_result(spark, data_dir, scratch):
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    _run(spark, feed_dir, feed.schema, index, root)
+    _run(spark, feed_dir, feed.schema, index, root, compact_every)
 
     expected = S.upsert_records(index, feed)
     assert _rows(current_table(spark, f"{root}/table", index)) == _rows(expected)
+    if compact_every == 2:
+        assert sorted(os.listdir(os.path.join(root, "table", "snapshots"))) == ["1", "3"]
     quarantined = {r.seq for r in quarantine(spark, f"{root}/table").collect()}
     assert quarantined == {r.seq for r in S.save_rejects(feed).collect()}
