@@ -146,7 +146,7 @@ def duplicate_keys_in_index(index: DataFrame) -> DataFrame:
     """
     repeated = (index.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= 2).select(KEY))
-    rows = index.join(repeated, KEY, "left_semi")
+    rows = keep_keys(index, repeated)
     distinct_rows = rows.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return distinct_rows.groupBy(KEY).agg(F.sum("_n").cast("bigint").alias("rows"),
                                           F.count(F.lit(1)).alias("distinct_rows"))
