@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from registry_lake.functions.json import (
     duplicate_keys_keep_last, starts_object, unwrap_strict, wrap_for_strict_parse)
 from registry_lake.functions.keys import RESERVED_PREFIXES, top_level
-from registry_lake.functions.records import record_failures, record_from_json
+from registry_lake.functions.records import FAILURE_TYPE, record_failures, record_from_json
 from registry_lake.operators.layout import legacy_folders
 from registry_lake.operators.partitioning import spread
 from registry_lake.schema import KEY, RECORD_COLUMNS
@@ -32,11 +32,12 @@ FAILURES = "_failures"
 
 
 def parse_payloads(df: DataFrame, payload: str, binary: bool = False,
-                   keep: Iterable[str] | None = None) -> DataFrame:
+                   keep: Iterable[str] | None = None, check_types: bool = True) -> DataFrame:
     """Adds the parsed object ``_doc`` (a variant, or null) and the failure ``reason``.
 
     ``reason`` is null for an accepted payload. ``_failures`` lists every
-    wrongly typed value as (path, expected, found).
+    wrongly typed value as (path, expected, found). Without ``check_types``
+    only readability and strict JSON are checked and ``_failures`` is empty.
     """
     keep = list(df.columns if keep is None else keep)
     spark = df.sparkSession
@@ -53,9 +54,9 @@ def parse_payloads(df: DataFrame, payload: str, binary: bool = False,
             F.when(readable & starts_object(F.col("_text")),
                    wrap_for_strict_parse(F.col("_text"))).alias("_wrapped"))
         parsed = wrapped.select(*keep, "_readable", unwrap_strict(F.col("_wrapped")).alias(DOC))
-    checked = parsed.select(
-        *keep, "_readable", DOC,
-        F.when(F.col(DOC).isNotNull(), record_failures(DOC)).alias(FAILURES))
+    failures = (F.when(F.col(DOC).isNotNull(), record_failures(DOC)) if check_types
+                else F.array().cast(FAILURE_TYPE))
+    checked = parsed.select(*keep, "_readable", DOC, failures.alias(FAILURES))
     reason = (F.when(~F.col("_readable"), F.lit("unreadable"))
               .when(F.col(DOC).isNull(), F.lit("malformed"))
               .when(F.size(FAILURES) > 0, F.lit("bad_type")))

@@ -73,7 +73,7 @@ def field_type_census(metadata_files: DataFrame) -> DataFrame:
     are pre-aggregated per body inside each task before the shuffle.
     """
     parsed = parse_payloads(spread(metadata_files.select("key", "body")), "body", binary=True,
-                            keep=["key"]).where(F.col(DOC).isNotNull())
+                            keep=["key"], check_types=False).where(F.col(DOC).isNotNull())
     parts = [_object_entries(F.col(DOC), "$")]
     for name in LIST_COLUMNS:
         elements = F.try_variant_get(F.col(DOC), "$." + name, "array<variant>")

@@ -33,14 +33,16 @@ def distinct_saves(saves: DataFrame) -> DataFrame:
     return saves.select(*SAVE_COLUMNS).dropDuplicates(["seq"])
 
 
-def classify_saves(saves: DataFrame, deduplicate: bool = False) -> DataFrame:
+def classify_saves(saves: DataFrame, deduplicate: bool = False,
+                   check_types: bool = True) -> DataFrame:
     """Saves with the parsed payload ``_doc``, ``_failures`` and ``reason``.
 
     ``reason`` is null for a valid save, else the first that applies: no_key,
     malformed, bad_type.
     """
     src = distinct_saves(saves) if deduplicate else saves.select(*SAVE_COLUMNS)
-    parsed = parse_payloads(spread(src), "payload", keep=["seq", KEY, "saved_at"])
+    parsed = parse_payloads(spread(src), "payload", keep=["seq", KEY, "saved_at"],
+                            check_types=check_types)
     reason = F.when(F.col(KEY).isNull(), F.lit("no_key")).otherwise(F.col(REASON))
     return parsed.select("seq", KEY, "saved_at", DOC, FAILURES, reason.alias(REASON))
 
@@ -107,7 +109,7 @@ def conform_saves(saves: DataFrame) -> DataFrame:
 
 def _object_saves(saves: DataFrame) -> DataFrame:
     """Distinct saves whose payload is exactly one JSON object (types unchecked)."""
-    return classify_saves(saves, deduplicate=True).where(F.col(DOC).isNotNull())
+    return classify_saves(saves, deduplicate=True, check_types=False).where(F.col(DOC).isNotNull())
 
 
 def _top_level_keys(doc):
@@ -131,7 +133,7 @@ def normalize_report(saves: DataFrame) -> DataFrame:
 def assign_key_report(saves: DataFrame) -> DataFrame:
     """Per distinct save: the payload's own key, the caller's key, whether it changed,
     and whether the save is rejected for lacking a caller key."""
-    classified = classify_saves(saves, deduplicate=True)
+    classified = classify_saves(saves, deduplicate=True, check_types=False)
     own = field(F.col(DOC), KEY)
     payload_key = F.when(json_type(own) == "string", F.try_variant_get(own, "$", "string"))
     out = classified.select("seq", payload_key.alias("payload_key"), KEY)
