@@ -97,3 +97,49 @@ def test_field_type_census(spark, lake, data_dir):
     got = {(r.path, r.field, r.json_type): (r.occurrences, r.records)
            for r in reports.field_type_census(spark, path).collect()}
     assert got == {f: (n, len(bodies[f])) for f, n in occurrences.items()}
+
+
+def _object_payloads(saves):
+    out = {}
+    for seq, key, payload, _ in saves:
+        obj = model.parse_object(payload)
+        out[seq] = (key, obj)
+    return out
+
+
+def test_normalize_and_encode_reports(spark, lake):
+    path, _, saves = lake
+    payloads = _object_payloads(saves)
+    fields = [c for c in model.COLUMNS if c != "partida_registral"]
+    got = {r.seq: r for r in reports.normalize_records(spark, path).collect()}
+    want = {seq: obj for seq, (_, obj) in payloads.items() if obj is not None}
+    assert got.keys() == want.keys()
+    for seq, obj in want.items():
+        row = got[seq]
+        assert row.present_fields == sorted(k for k in obj if k in fields)
+        assert row.unknown_fields == sorted(k for k in obj if k not in fields and k != "partida_registral")
+        b = obj.get("busqueda_id")
+        assert row.busqueda_id == (b if isinstance(b, str) else str(b) if model.json_type(b) == "integer" else None)
+    kinds = {"integer": "number", "decimal": "number"}
+    encoded = {r.seq: r for r in reports.encode_raw_response(spark, path).collect()}
+    assert encoded.keys() == want.keys()
+    for seq, obj in want.items():
+        raw = obj.get("raw_response")
+        kind = "absent" if "raw_response" not in obj else kinds.get(model.json_type(raw), model.json_type(raw))
+        assert encoded[seq].raw_type == kind
+        expected = ("{}" if kind == "absent" else raw if kind == "string"
+                    else json.dumps(raw) if kind == "object" else None)
+        assert encoded[seq].raw_response == expected or model.same_json(encoded[seq].raw_response, expected)
+
+
+def test_assign_key_report(spark, lake):
+    path, _, saves = lake
+    got = {r.seq: r for r in reports.assign_key(spark, path).collect()}
+    payloads = _object_payloads(saves)
+    assert got.keys() == payloads.keys()
+    for seq, (key, obj) in payloads.items():
+        own = obj.get("partida_registral") if obj is not None else None
+        own = own if isinstance(own, str) else None
+        row = got[seq]
+        assert (row.payload_key, row.partida_registral, row.rejected) == (own, key, key is None)
+        assert row.key_changed == (own is not None and own != key)
