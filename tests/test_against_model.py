@@ -143,3 +143,75 @@ def test_assign_key_report(spark, lake):
         row = got[seq]
         assert (row.payload_key, row.partida_registral, row.rejected) == (own, key, key is None)
         assert row.key_changed == (own is not None and own != key)
+
+
+def test_conform_schema_and_change_report(spark, lake):
+    path, _, saves = lake
+    valid = {}
+    for seq, key, payload, _ in saves:
+        if model.save_reason(key, payload) is None:
+            valid[seq] = model.build_record(model.parse_object(payload), key)
+    got = {r.seq: r.asDict() for r in reports.conform_schema(spark, path).collect()}
+    assert got.keys() == valid.keys()
+    assert all(_same_record(got[s], valid[s]) for s in valid)
+
+    index_keys = pq.read_table(f"{path}/registry_records.parquet").column("partida_registral").to_pylist()
+    by_key = {}
+    for seq, rec in valid.items():
+        by_key.setdefault(rec["partida_registral"], set()).add(seq)
+    report = {r.partida_registral: (r.change, r.rows_before, r.seq, r.saves)
+              for r in reports.index_change_report(spark, path).collect()}
+    want = {}
+    for key, seqs in by_key.items():
+        before = index_keys.count(key)
+        want[key] = ("inserted" if before == 0 else "replaced", before, max(seqs), len(seqs))
+    assert report == want
+
+
+def test_office_summary(spark, lake, data_dir):
+    path, expected, _ = lake
+    listed = set(pq.read_table(f"{path}/bucket_objects.parquet").column("key").to_pylist())
+    want = {}
+    for folder, (reason, rec, _) in expected.items():
+        if reason is None:
+            office = rec["oficina_registral"]
+            r, e, d = want.get(office, (0, 0, 0))
+            want[office] = (r + 1, e + len(rec["asientos"] or []),
+                            d + (f"documents/partida_{folder}.pdf" in listed))
+    got = {r.oficina_registral: (r.records, r.entries, r.with_document)
+           for r in reports.office_ingest_summary(spark, path).collect()}
+    assert got == want
+
+
+def test_decode_and_page_profile(spark, lake):
+    path, _, _ = lake
+    rows = pq.read_table(f"{path}/registry_records.parquet").to_pylist()
+    def canon(text):
+        return None if text is None else json.dumps(json.loads(text), sort_keys=True)
+
+    decoded = sorted(((r.partida_registral, r.is_json,
+                       None if r.raw_response is None else canon(r.raw_response.toJson()))
+                      for r in reports.decode_raw_response(spark, path).collect()), key=repr)
+    want = []
+    for r in rows:
+        text = r["raw_response"]
+        if text is None:
+            want.append((r["partida_registral"], None, None))
+            continue
+        ok, value = model.parse_value(text)
+        want.append((r["partida_registral"], ok, canon(json.dumps(value if ok else text))))
+    want.sort(key=repr)
+    assert len(decoded) == len(want)
+    for g, w in zip(decoded, want):
+        assert g[:2] == w[:2] and model.same_json(g[2], w[2]), (g, w)
+
+    def first(items):
+        for i, item in enumerate(items or []):
+            pages = (item or {}).get("listPag")
+            if pages:
+                return i + 1, len(pages)
+        return None, None
+
+    profile = sorted((tuple(r) for r in reports.page_list_profile(spark, path).collect()), key=repr)
+    assert profile == sorted(((r["partida_registral"], *first(r["asientos"]), *first(r["fichas"]))
+                              for r in rows), key=repr)
