@@ -1,11 +1,13 @@
 """Existence, completeness and freshness of records, documents and derived outputs.
 
-Per-request probes join each request to the listing on the exact object key;
-a key that many requests share is split across tasks by adaptive execution's
-skew handling. Table-wide reports instead tag every id with the sources it
-occurs in (curated table, documents, outputs, legacy folders), union the tags
-and group once by id, so each report is a single partially aggregated shuffle
-however the ids are distributed.
+Per-request probes join each request to the listing on the exact object key.
+The listing (or the curated table) is first cut down to the requested keys
+where it is read (:mod:`registry_lake.operators.keysets`), and a key that many
+requests share is joined by broadcast apart from the rest
+(:mod:`registry_lake.operators.skew`). Table-wide reports instead tag every id
+with the sources it occurs in (curated table, documents, outputs, legacy
+folders), union the tags and group once by id, so each report is a single
+partially aggregated shuffle however the ids are distributed.
 
 Freshness: an object is fresh when ``as_of - last_modified <= ttl``. The bound
 is inclusive to the microsecond, a timestamp after ``as_of`` is fresh, and a
