@@ -26,21 +26,26 @@ def _distinct(keys: DataFrame, key: str) -> DataFrame:
         .distinct()
 
 
-def _side(keys: DataFrame, key: str, bound: DataFrame | None) -> DataFrame:
+def _side(keys: DataFrame, key: str, bound: DataFrame | None,
+          measured: int | None) -> DataFrame:
     distinct = _distinct(keys, key)
-    measured = _distinct(keys if bound is None else bound, key).count()
+    if measured is None:
+        measured = _distinct(keys if bound is None else bound, key).count()
     return F.broadcast(distinct) if measured <= MAX_BROADCAST_KEYS else distinct
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, key: str = KEY,
-              bound: DataFrame | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``keys``."""
-    side = _side(keys, key, bound)
+              bound: DataFrame | None = None, measured: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys``.
+
+    ``measured`` may give an already known bound on the number of distinct keys.
+    """
+    side = _side(keys, key, bound, measured)
     return df.join(side, df[key] == side["_set_key"], "left_semi")
 
 
 def drop_keys(df: DataFrame, keys: DataFrame, key: str = KEY,
-              bound: DataFrame | None = None) -> DataFrame:
+              bound: DataFrame | None = None, measured: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in ``keys`` (null keys are kept)."""
-    side = _side(keys, key, bound)
+    side = _side(keys, key, bound, measured)
     return df.join(side, df[key] == side["_set_key"], "left_anti")

@@ -17,7 +17,7 @@ from registry_lake.functions.json import duplicate_keys_keep_last, json_type, st
 from registry_lake.operators.ingest import DOC, FAILURES, REASON, parse_payloads
 from registry_lake.operators.partitioning import spread
 from registry_lake.operators.keysets import keep_keys
-from registry_lake.operators.skew import balanced_join
+from registry_lake.operators.skew import balanced_join, key_stats
 from registry_lake.schema import KEY, LIST_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 
 
@@ -197,8 +197,11 @@ def decode_raw_response(df: DataFrame, column: str = "raw_response") -> DataFram
 
 def lookup_records(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Every stored row whose id equals a requested id exactly, raw_response decoded."""
-    stored = keep_keys(index, requests.select(KEY)).withColumnRenamed(KEY, "_id")
-    joined = balanced_join(requests.select("request_id", KEY), stored, F.col(KEY), "_id", "inner")
+    stats = key_stats(requests, F.col(KEY))
+    stored = keep_keys(index, requests.select(KEY), measured=stats.distinct) \
+        .withColumnRenamed(KEY, "_id")
+    joined = balanced_join(requests.select("request_id", KEY), stored, F.col(KEY), "_id", "inner",
+                           stats=stats)
     decoded = decode_raw_response(joined.drop("_id")).drop("is_json")
     return decoded.select("request_id", *RECORD_COLUMNS)
 

@@ -13,6 +13,7 @@ other rows take the ordinary shuffle join.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,37 +26,56 @@ MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 100_000
 
 
+@dataclass
+class KeyStats:
+    """Rows per key of a probing side: the per-key counts and their summary."""
+
+    counts: DataFrame
+    distinct: int
+    total: int
+    top: int
+
+
+def key_stats(left: DataFrame, key: Column) -> KeyStats:
+    """Counts rows per non-null ``key`` of ``left`` in one partially aggregated pass."""
+    counts = left.select(key.alias(HOT)).where(F.col(HOT).isNotNull()) \
+        .groupBy(HOT).agg(F.count(F.lit(1)).alias("_n"))
+    row = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("_n").alias("total"),
+                     F.max("_n").alias("top")).first()
+    return KeyStats(counts, row["distinct"], row["total"] or 0, row["top"] or 0)
+
+
 def hot_keys(left: DataFrame, key: Column, max_hot_keys: int | None = None,
-             min_hot_rows: int | None = None) -> DataFrame | None:
+             min_hot_rows: int | None = None, stats: KeyStats | None = None) -> DataFrame | None:
     """Keys of ``left`` holding at least 1/max_hot_keys of its rows (and ``min_hot_rows``).
 
-    None when no key is hot. At most ``max_hot_keys`` keys qualify.
+    None when no key is hot. At most ``max_hot_keys`` keys qualify. ``stats``
+    may carry :func:`key_stats` of the same key, computed once for several uses.
     """
     max_hot_keys = max_hot_keys or MAX_HOT_KEYS
     min_hot_rows = MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows
-    counts = left.select(key.alias(HOT)).where(F.col(HOT).isNotNull()) \
-        .groupBy(HOT).agg(F.count(F.lit(1)).alias("_n"))
-    stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("top")).first()
-    if stats["total"] is None:
+    stats = key_stats(left, key) if stats is None else stats
+    if stats.total == 0:
         return None
-    threshold = max(min_hot_rows, math.ceil(stats["total"] / max_hot_keys))
-    if stats["top"] < threshold:
+    threshold = max(min_hot_rows, math.ceil(stats.total / max_hot_keys))
+    if stats.top < threshold:
         return None
-    return counts.where(F.col("_n") >= threshold).select(HOT)
+    return stats.counts.where(F.col("_n") >= threshold).select(HOT)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
                   how: str = "left", max_hot_keys: int | None = None,
-                  min_hot_rows: int | None = None, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                  min_hot_rows: int | None = None, max_broadcast_rows: int = 1_000_000,
+                  stats: KeyStats | None = None) -> DataFrame:
     """``left`` joined to ``right`` on ``left_key == right[right_key]``, hot keys split out.
 
     ``how`` is ``left`` or ``inner``. The right rows of hot keys are broadcast
     only when they number at most ``max_broadcast_rows``; otherwise the whole
     join falls back to the shuffle join, whose skewed partitions adaptive
-    execution splits.
+    execution splits. ``stats`` may carry :func:`key_stats` of ``left_key``.
     """
     probed = left.withColumn("_join_key", left_key)
-    hot = hot_keys(probed, F.col("_join_key"), max_hot_keys, min_hot_rows)
+    hot = hot_keys(probed, F.col("_join_key"), max_hot_keys, min_hot_rows, stats)
 
     def join(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
         return lhs.join(rhs, lhs["_join_key"] == rhs[right_key], how).drop("_join_key")

@@ -27,7 +27,7 @@ from registry_lake.functions.keys import (
     legacy_metadata_key, legacy_pdf_key, object_uri, output_id, output_key, top_level)
 from registry_lake.operators.layout import document_ids
 from registry_lake.operators.keysets import keep_keys
-from registry_lake.operators.skew import balanced_join
+from registry_lake.operators.skew import KeyStats, balanced_join, key_stats
 from registry_lake.schema import KEY
 
 # Default freshness window of a derived output: 365 days.
@@ -69,13 +69,15 @@ def _probe(requests: DataFrame, key: Column, inventory: DataFrame, *cols: str) -
     Listing columns are null when the key is not listed.
     """
     probed = requests.withColumn("_probe", key)
-    listing = _requested(_listing(inventory, *cols), probed.select(F.col("_probe").alias("_key")))
-    return balanced_join(probed, listing, F.col("_probe"), "_key", "left")
+    stats = key_stats(probed, F.col("_probe"))
+    listing = _requested(_listing(inventory, *cols), probed.select(F.col("_probe").alias("_key")),
+                         stats)
+    return balanced_join(probed, listing, F.col("_probe"), "_key", "left", stats=stats)
 
 
-def _requested(listing: DataFrame, keys: DataFrame) -> DataFrame:
+def _requested(listing: DataFrame, keys: DataFrame, stats: KeyStats) -> DataFrame:
     """Listing rows whose ``_key`` is requested, filtered where the listing is read."""
-    return keep_keys(listing, keys, key="_key")
+    return keep_keys(listing, keys, key="_key", measured=stats.distinct)
 
 
 def _index_ids(index: DataFrame) -> DataFrame:
@@ -84,9 +86,10 @@ def _index_ids(index: DataFrame) -> DataFrame:
 
 def metadata_exists(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Per request: whether the curated table holds exactly that id."""
-    stored = keep_keys(index.select(KEY), requests.select(KEY))
+    stats = key_stats(requests, F.col(KEY))
+    stored = keep_keys(index.select(KEY), requests.select(KEY), measured=stats.distinct)
     hits = _index_ids(stored).select(F.col(KEY).alias("_id"), F.lit(True).alias("_hit"))
-    joined = balanced_join(requests, hits, F.col(KEY), "_id", "left")
+    joined = balanced_join(requests, hits, F.col(KEY), "_id", "left", stats=stats)
     return joined.select("request_id", KEY,
                          F.coalesce(F.col("_hit"), F.lit(False)).alias("has_metadata"))
 
@@ -116,9 +119,10 @@ def objects_exist(requests: DataFrame, inventory: DataFrame) -> DataFrame:
         F.struct(F.lit("output").alias("kind"),
                  output_key(F.col("output_prefix"), KEY).alias("key")))
     probes = requests.select("request_id", F.inline(kinds))
+    stats = key_stats(probes, F.col("key"))
     listing = _listing(inventory, "size", "last_modified")
-    listing = _requested(listing, probes.select(F.col("key").alias("_key")))
-    joined = balanced_join(probes, listing, F.col("key"), "_key", "left")
+    listing = _requested(listing, probes.select(F.col("key").alias("_key")), stats)
+    joined = balanced_join(probes, listing, F.col("key"), "_key", "left", stats=stats)
     return joined.select("request_id", "kind", "key",
                          F.col("_key").isNotNull().alias("exists"),
                          F.col("_size").alias("size"), F.col("_last_modified").alias("last_modified"))
