@@ -134,3 +134,24 @@ def test_strict_parse_accepts_exactly_python_json(spark, cases):
             "i", strict_json(F.col("t")).isNotNull().alias("ok")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == model.parse_value(text)[0], repr(text)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 10 ** 9), st.integers(-3, 3), st.integers(-10 ** 6, 10 ** 6)),
+                min_size=10, max_size=30))
+def test_freshness_matches_exact_arithmetic(spark, cases):
+    import datetime as dt
+
+    from registry_lake.operators.status import fresh
+
+    as_of = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, (ttl, edge, jitter) in enumerate(cases):
+        # timestamps at, just around, or well away from the ttl boundary
+        micros = -ttl * 1_000_000 + (edge if abs(edge) < 3 else jitter)
+        rows.append((i, ttl, as_of + dt.timedelta(microseconds=micros)))
+    df = spark.createDataFrame(rows, "i int, ttl bigint, lm timestamp")
+    got = {r.i: r.f for r in df.select("i", fresh(F.col("lm"), as_of, F.col("ttl")).alias("f")).collect()}
+    for i, ttl, lm in rows:
+        age = (as_of - lm) // dt.timedelta(microseconds=1)
+        assert got[i] == (age <= ttl * 1_000_000), (ttl, lm)
