@@ -43,6 +43,9 @@ def test_listing_keeps_every_object(spark, scratch):
     assert listing == {**{k: len(v) for k, v in files.items()}, "tmp/": 0}
     prefixed = {r.key for r in store.list_objects(spark, scratch, "00708079/p").collect()}
     assert prefixed == {"00708079/partida_00708079.pdf"}
+    known = spark.createDataFrame([("00708079",), ("12345P-",)], "key string")
+    listed = {r.key for r in store.list_objects(spark, scratch, folders=known).collect()}
+    assert listed == {k for k in files if k.split("/")[0] in ("00708079", "12345P-")}
 
 
 def test_write_read_and_refuse_escaping_keys(spark, scratch):
