@@ -118,12 +118,23 @@ def delete_legacy_objects(spark: SparkSession, inventory: DataFrame, root: str,
 
     The plan is written before anything is deleted. Folder names that are
     empty or contain ``..`` are refused: their objects stay planned and are
-    never deleted. A failure in one folder does not stop the others.
+    never deleted. Folder markers (keys ending in ``/``) are deleted after the
+    objects, deepest first, and only when their folder is empty. A failure in
+    one folder does not stop the others.
     """
     run_dir = run_dir or new_run_dir(spark, "cleanup")
     plan = _write(layout.cleanup_plan(inventory, reserved), f"{run_dir}/delete_plan")
     allowed = plan.where((F.col(KEY) != "") & ~F.col(KEY).contains(".."))
-    done = _write(store.delete_objects(allowed.select("key"), root), f"{run_dir}/delete_status")
+    objects = allowed.where(~F.col("key").endswith("/"))
+    done = _write(store.delete_objects(objects.select("key"), root), f"{run_dir}/delete_status/objects")
+    # Folder markers go after the objects, deepest first, one pass per depth.
+    markers = allowed.where(F.col("key").endswith("/")).withColumn(
+        "_depth", F.size(F.split(F.col("key"), "/")))
+    depths = sorted((r[0] for r in markers.select("_depth").distinct().collect()), reverse=True)
+    for depth in depths:
+        level = markers.where(F.col("_depth") == depth).select("key")
+        done = done.unionByName(_write(store.delete_objects(level, root),
+                                       f"{run_dir}/delete_status/markers-{depth}"))
     joined = plan.join(done, "key", "left")
     return joined.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("planned_objects"),

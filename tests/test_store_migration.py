@@ -142,3 +142,26 @@ def test_migration_into_an_existing_table_keeps_other_rows(spark, scratch):
                                    run_dir=os.path.join(scratch, "_run"))
     got = {r.partida_registral: r.busqueda_id for r in run.records.collect()}
     assert got == {"ZZZ": "1", "00708079": "7"}
+
+
+def test_markers_go_last_and_never_take_unplanned_objects(spark, scratch):
+    # made-up tree: a bare marker folder, a nested empty folder, and a file
+    # that appears after the listing was taken
+    os.makedirs(os.path.join(scratch, "tmp"))
+    os.makedirs(os.path.join(scratch, "A1/scans/empty"))
+    with open(os.path.join(scratch, "A1/metadata.json"), "wb") as f:
+        f.write(b"{}")
+    listed = store.list_objects(spark, scratch)
+    inventory = spark.createDataFrame(listed.collect(), listed.schema)
+    planned = {r.key for r in inventory.collect()}
+    assert planned == {"tmp/", "A1/metadata.json", "A1/scans/empty/"}
+    late = os.path.join(scratch, "tmp", "late.txt")
+    with open(late, "wb") as f:
+        f.write(b"made after the listing")
+    counts = {r.partida_registral: (r.planned_objects, r.deleted_objects)
+              for r in migration.delete_legacy_objects(
+                  spark, inventory, scratch, run_dir=os.path.join(scratch, "_run"),
+                  reserved=("_run",)).collect()}
+    assert counts == {"tmp": (1, 0), "A1": (2, 2)}
+    assert os.path.exists(late)
+    assert not os.path.exists(os.path.join(scratch, "A1/scans/empty"))
