@@ -395,3 +395,8 @@ def output_freshness_by_prefix(spark: SparkSession, lake_dir: str,
     """Per output prefix: fresh, stale and orphaned derived outputs."""
     lake = Lake(spark, lake_dir)
     return status.output_freshness_by_prefix(lake.index, lake.inventory, as_of)
+
+
+def save_feed_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per source: how late saves arrive, to size the streaming upsert's micro-batches."""
+    return saves.save_feed_lag(Lake(spark, lake_dir).saves)

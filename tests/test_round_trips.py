@@ -124,3 +124,20 @@ def test_resume_keeps_rows_and_adds_missing_folders(spark, lake_path):
     assert len(rows) == len(stored) + len(new)
     clean = {r.partida_registral for r in reports.read_legacy_metadata(spark, lake_path).collect()}
     assert {r["partida_registral"] for r in new} == clean - known
+
+
+def test_save_feed_lag_matches_exact_figures(spark, lake_path):
+    rows = pq.read_table(f"{lake_path}/record_saves.parquet").to_pylist()
+    by_source = {}
+    for r in rows:
+        lag = (r["received_at"] - r["saved_at"]).total_seconds()
+        by_source.setdefault(r["source"], []).append(lag)
+    for row in reports.save_feed_lag(spark, lake_path).collect():
+        lags = sorted(by_source[row.source])
+        assert row.saves == len(lags)
+        assert row.late_saves == sum(1 for x in lags if x > 3600)
+        assert row.max_lag_seconds == pytest.approx(lags[-1])
+        for q, got in ((0.5, row.p50_lag_seconds), (0.99, row.p99_lag_seconds)):
+            # the estimate is a value of the data within a small rank error
+            rank = sum(1 for x in lags if x <= got) / len(lags)
+            assert abs(rank - q) <= 0.01 + 1 / len(lags)
