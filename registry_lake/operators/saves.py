@@ -158,10 +158,11 @@ def save_feed_lag(saves: DataFrame, late_after_seconds: int = 3600,
                   accuracy: int = 10_000) -> DataFrame:
     """Per source: saves, late arrivals and the spread of arrival lag in seconds.
 
-    Lag is ``received_at - saved_at`` in seconds, one per delivered row
-    (a redelivery is a separate, later arrival). ``late_saves`` counts lags over ``late_after_seconds``. Quantiles
-    are approximate, with rank error about ``1 / accuracy``; they merge across
-    tasks, so a source holding most of the feed costs no more than any other.
+    Lag is ``received_at - saved_at`` in seconds, one per delivered row (a
+    redelivery is a separate, later arrival). ``late_saves`` counts lags over
+    ``late_after_seconds``. Quantiles are approximate, with rank error about
+    ``1 / accuracy``; they merge across tasks, so a source holding most of the
+    feed costs no more than any other.
     """
     lag = (F.unix_micros("received_at") - F.unix_micros("saved_at")) / F.lit(1_000_000)
     return (saves.select("source", lag.alias("lag"))
