@@ -44,6 +44,11 @@ def _parser() -> argparse.ArgumentParser:
     upsert = sub.add_parser("upsert", help="apply the save feed to the curated table")
     upsert.add_argument("--lake", required=True)
     upsert.add_argument("--output-dir", help="where the new table is written")
+
+    stream = sub.add_parser("stream", help="fold the save feed into the table as a stream")
+    stream.add_argument("--lake", required=True)
+    stream.add_argument("--run-dir", required=True,
+                        help="checkpoint and table log; reuse it to resume where a run stopped")
     return parser
 
 
@@ -73,6 +78,9 @@ def main(argv: list[str] | None = None) -> int:
             print(err, file=sys.stderr)
             return 1
         return 0
+    if args.job == "stream":
+        jobs.streaming_upsert_records(spark, args.lake, args.run_dir).show(5, truncate=False)
+        return 0
     jobs.upsert_records(spark, args.lake, args.output_dir)
     return 0
 

@@ -165,3 +165,15 @@ def test_markers_go_last_and_never_take_unplanned_objects(spark, scratch):
     assert counts == {"tmp": (1, 0), "A1": (2, 2)}
     assert os.path.exists(late)
     assert not os.path.exists(os.path.join(scratch, "A1/scans/empty"))
+
+
+def test_command_line_stream_resumes(spark, data_dir, scratch):
+    from registry_lake.plans import cli
+
+    lake = f"{data_dir}/sf0.001"
+    run_dir = os.path.join(scratch, "stream")
+    assert cli.main(["stream", "--lake", lake, "--run-dir", run_dir]) == 0
+    deltas = sorted(os.listdir(os.path.join(run_dir, "table", "deltas")))
+    # a second run over the same feed finds nothing new and writes no delta
+    assert cli.main(["stream", "--lake", lake, "--run-dir", run_dir]) == 0
+    assert sorted(os.listdir(os.path.join(run_dir, "table", "deltas"))) == deltas
