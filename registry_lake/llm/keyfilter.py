@@ -1,0 +1,30 @@
+"""Thinning a large table to rows whose key may be in a set, without shuffling it.
+
+The keys set bits in a bitmap of fixed size, one megabyte by default whatever
+the data, which is broadcast. Rows whose bit is clear cannot match. Follow with
+a semi or inner join, which removes the few that pass by chance.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BITS = 1 << 23
+
+
+def may_match(df: DataFrame, key: str, keys: DataFrame, keys_column: str,
+              bits: int = BITS) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may occur in ``keys``; rows with a null key go."""
+    def slot(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(bits)) + 1
+
+    bitmaps = (keys.select(slot(keys_column).alias("_slot"))
+               .groupBy(F.bitmap_bucket_number("_slot").alias("_bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bitmap")))
+    rows = df.where(F.col(key).isNotNull()).withColumn("_slot", slot(key))
+    position = F.bitmap_bit_position("_slot")
+    byte = F.substring("_bitmap", (position / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
+    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number("_slot") == F.col("_bucket"))
+            .where(is_set).select(*df.columns))
