@@ -1,49 +1,57 @@
 """Strict JSON parsing and JSON type tests as Column expressions.
 
-Spark's variant parser rejects single quotes, control characters in strings,
-leading zeros and NaN, as strict JSON does, but it stops after the first value
-and ignores whatever follows. To demand exactly one value with only white space
+The parser's options reject single quotes, control characters in strings,
+leading zeros and NaN, as strict JSON does, and lift its limits on the length
+of strings and numbers. Values nested deeper than ``MAX_DEPTH`` count as
+malformed, which keeps the parser's recursion within a thread's stack. To
+demand exactly one value with only white space
 around it, the text is parsed inside a two-element array whose second element
 is a fixed marker string: the parse succeeds with the marker in second place
 and nothing after it only when the text itself is one complete value.
 
-A repeated key keeps its last value. Spark fixes that choice when a plan is
-analysed, from ``spark.sql.variant.allowDuplicateKeys``; build plans that parse
-JSON inside :func:`duplicate_keys_keep_last`.
+A repeated key keeps its last value. Spark rejects such payloads unless the
+session says otherwise: call :func:`keep_last_of_repeated_keys` first.
 """
 
 from __future__ import annotations
 
-import contextlib
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A marker no real document contains; it closes the array the text is parsed in.
 _END_MARKER = "registry-lake:end-of-json:5f0c2a9e4b7d4c1f8e3a6b2d9c0e1f47"
 
+MAX_DEPTH = 5_000
+
+_STRICT = {
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2 ** 31 - 1), "maxNumLen": str(2 ** 31 - 1),
+    "maxNestingDepth": str(MAX_DEPTH),
+}
+
 _WHITESPACE = "[\\t\\n\\r ]"
 
 _DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
-@contextlib.contextmanager
-def duplicate_keys_keep_last(spark: SparkSession):
-    """Plans analysed inside this block parse a repeated JSON key as its last value."""
-    previous = spark.conf.get(_DUPLICATE_KEYS_CONF, None)
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Lets this session's JSON parser take a repeated key as its last value."""
     spark.conf.set(_DUPLICATE_KEYS_CONF, "true")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_DUPLICATE_KEYS_CONF)
-        else:
-            spark.conf.set(_DUPLICATE_KEYS_CONF, previous)
 
 
 def wrap_for_strict_parse(text: Column) -> Column:
     """The text parsed inside ``[text, marker]``; feed the result to :func:`unwrap_strict`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
+    return F.from_json(wrapped, "variant", _STRICT)
+
+
+def texts_of(text: Column, *names: str) -> Column:
+    """Struct of top-level values as text: strings unquoted, others as JSON, keys in order.
+
+    A variant sorts the keys of objects and keeps 38 digits of a number; this
+    text has all of them. Absent keys and nulls are null.
+    """
+    return F.from_json(text, ", ".join(f"{name} string" for name in names), _STRICT)
 
 
 def unwrap_strict(wrapped: Column) -> Column:

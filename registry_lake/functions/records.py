@@ -26,6 +26,13 @@ from registry_lake.schema import KEY, LIST_COLUMNS, RECORD_SCHEMA
 
 FAILURE_TYPE = "array<struct<path:string,expected:string,found:string>>"
 
+# The column that holds the exact text of values a variant would alter.
+TEXTS = "_texts"
+TEXT_FIELDS = ("busqueda_id", "raw_response")
+
+# A number written without fraction or exponent.
+_INTEGER = "^-?[0-9]+$"
+
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 _NO_FAILURES = f"CAST(array() AS {FAILURE_TYPE})"
 
@@ -92,11 +99,13 @@ def _level_failures(obj: str, struct: T.StructType, path: str, depth: int,
     def check(ok: str, expected: str) -> str:
         return f"IF({ok}, {_NO_FAILURES}, {_failure(key_path, expected, k)})"
 
+    not_integer = f"IF({k} = 'integer', 'decimal', {k})"
     in_int_range = (f"try_variant_get({x}.value, '$', 'bigint') "
                     f"BETWEEN {_INT_MIN} AND {_INT_MAX}")
     body = (f"CASE WHEN {k} IS NULL OR {k} = 'null' THEN {_NO_FAILURES} "
             f"WHEN {r} = 'string' THEN {check(_in(k, 'string'), 'string')} "
-            f"WHEN {r} = 'busqueda' THEN {check(_in(k, 'string', 'integer'), 'string')} "
+            f"WHEN {r} = 'busqueda' THEN IF({k} = 'string' OR {_integer_text()}, {_NO_FAILURES}, "
+            f"{_failure(key_path, 'string', not_integer)}) "
             f"WHEN {r} = 'raw' THEN {check(_in(k, 'string', 'object'), 'string or object')} "
             f"WHEN {r} = 'int' THEN {check(_in(k, 'integer') + ' AND ' + in_int_range, 'int')} "
             f"WHEN {r} = 'boolean' THEN {check(_in(k, 'boolean'), 'boolean')} "
@@ -109,6 +118,10 @@ def _level_failures(obj: str, struct: T.StructType, path: str, depth: int,
             f"{_let(f'element_at({rules}, {x}.key)', r, typed)}))")
 
 
+def _integer_text() -> str:
+    return f"coalesce({TEXTS}.busqueda_id RLIKE {_sql_text(_INTEGER)}, false)"
+
+
 def _in(kind: str, *names: str) -> str:
     return f"{kind} IN ({', '.join(_sql_text(n) for n in names)})"
 
@@ -137,7 +150,8 @@ _ALLOWED = {
     "int": "(BIGINT|VOID)[,>]",
     "boolean": "(BOOLEAN|VOID)[,>]",
     "list": "ARRAY<OBJECT<|(ARRAY<VOID>|VOID)[,>]",
-    "busqueda_id": "(STRING|BIGINT|VOID|DECIMAL\\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\\))[,>]",
+    # numbers are told apart by their text
+    "busqueda_id": "(STRING|BIGINT|VOID|DECIMAL\\([0-9]+,[0-9]+\\)|DOUBLE)[,>]",
     "raw_response": "OBJECT<|(STRING|VOID)[,>]",
 }
 
@@ -202,7 +216,9 @@ def record_failures_sql(doc: str) -> str:
     value, which names every failing value with its path.
     """
     clean = (f"NOT (schema_of_variant(`{doc}`) RLIKE {_sql_text(_violation_pattern())}) "
-             f"AND {_int_ranges_sql(doc)}")
+             f"AND {_int_ranges_sql(doc)} AND ({TEXTS}.busqueda_id IS NULL OR {_integer_text()} "
+             f"OR try_variant_get(`{doc}`, '$.busqueda_id', 'variant') IS NULL "
+             f"OR schema_of_variant(try_variant_get(`{doc}`, '$.busqueda_id', 'variant')) = 'STRING')")
     return f"CASE WHEN {clean} THEN {_NO_FAILURES} ELSE {_exact_failures_sql(doc)} END"
 
 
@@ -214,23 +230,22 @@ def record_failures(doc: str) -> Column:
 def encode_raw_response(value: Column) -> Column:
     """Stored text of a payload's ``raw_response`` (a variant; SQL NULL when absent).
 
-    Absent gives ``'{}'``, an object its JSON text, a string itself; null and
-    other types give null.
+    Absent gives ``'{}'``, an object its JSON text with keys in order, a string
+    itself; null and other types give null. The text comes from the payload's
+    ``_texts``.
     """
-    kind = json_type(value)
     return (F.when(value.isNull(), F.lit("{}"))
-            .when(kind == "string", F.try_variant_get(value, "$", "string"))
-            .when(kind == "object", F.to_json(value)))
+            .when(json_type(value).isin("string", "object"), F.col(TEXTS)["raw_response"]))
 
 
 def stringify_busqueda_id(value: Column) -> Column:
-    """``busqueda_id`` as text: a string as is, an integer in decimal, else null."""
-    kind = json_type(value)
-    return F.when(kind.isin("string", "integer"), F.try_variant_get(value, "$", "string"))
+    """``busqueda_id`` as text: a string as is, an integer with all its digits, else null."""
+    text = F.col(TEXTS)["busqueda_id"]
+    return F.when((json_type(value) == "string") | text.rlike(_INTEGER), text)
 
 
 def record_from_json(doc: Column, key: Column) -> list[Column]:
-    """The twelve record columns built from a valid payload object.
+    """The twelve record columns built from a valid payload object and its ``_texts``.
 
     ``key`` replaces any key the payload holds. Absent lists become empty
     lists and an absent ``raw_response`` becomes ``'{}'``; an explicit null

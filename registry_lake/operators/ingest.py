@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.json import (
-    duplicate_keys_keep_last, starts_object, unwrap_strict, wrap_for_strict_parse)
+    keep_last_of_repeated_keys, starts_object, texts_of, unwrap_strict, wrap_for_strict_parse)
 from registry_lake.functions.keys import RESERVED_PREFIXES, top_level
-from registry_lake.functions.records import FAILURE_TYPE, record_failures, record_from_json
+from registry_lake.functions.records import (
+    FAILURE_TYPE, TEXT_FIELDS, TEXTS, record_failures, record_from_json)
+from registry_lake.operators.keysets import keep_keys
 from registry_lake.operators.layout import legacy_folders
 from registry_lake.operators.partitioning import spread
 from registry_lake.schema import KEY, RECORD_COLUMNS
@@ -35,35 +37,38 @@ def parse_payloads(df: DataFrame, payload: str, binary: bool = False,
                    keep: Iterable[str] | None = None, check_types: bool = True) -> DataFrame:
     """Adds the parsed object ``_doc`` (a variant, or null) and the failure ``reason``.
 
+    ``_texts`` holds the exact text of values that a variant would alter.
+
     ``reason`` is null for an accepted payload. ``_failures`` lists every
     wrongly typed value as (path, expected, found). Without ``check_types``
     only readability and strict JSON are checked and ``_failures`` is empty.
     """
     keep = list(df.columns if keep is None else keep)
-    spark = df.sparkSession
-    with duplicate_keys_keep_last(spark):
-        if binary:
-            text = F.col(payload).cast("string")
-            staged = df.select(*keep, F.is_valid_utf8(text).alias("_readable"), text.alias("_text"))
-            readable = F.col("_readable")
-        else:
-            staged = df.select(*keep, F.col(payload).alias("_text"))
-            readable = F.lit(True)
-        wrapped = staged.select(
-            *keep, readable.alias("_readable"),
-            F.when(readable & starts_object(F.col("_text")),
-                   wrap_for_strict_parse(F.col("_text"))).alias("_wrapped"))
-        parsed = wrapped.select(*keep, "_readable", unwrap_strict(F.col("_wrapped")).alias(DOC))
+    keep_last_of_repeated_keys(df.sparkSession)
+    if binary:
+        text = F.col(payload).cast("string")
+        staged = df.select(*keep, F.is_valid_utf8(text).alias("_readable"), text.alias("_text"))
+        readable = F.col("_readable")
+    else:
+        staged = df.select(*keep, F.col(payload).alias("_text"))
+        readable = F.lit(True)
+    wrapped = staged.select(
+        *keep, readable.alias("_readable"),
+        F.when(readable & starts_object(F.col("_text")),
+               wrap_for_strict_parse(F.col("_text"))).alias("_wrapped"),
+        F.when(readable, texts_of(F.col("_text"), *TEXT_FIELDS)).alias(TEXTS))
+    parsed = wrapped.select(*keep, "_readable", TEXTS,
+                            unwrap_strict(F.col("_wrapped")).alias(DOC))
     failures = (F.when(F.col(DOC).isNotNull(), record_failures(DOC)) if check_types
                 else F.array().cast(FAILURE_TYPE))
-    checked = parsed.select(*keep, "_readable", DOC, failures.alias(FAILURES))
+    checked = parsed.select(*keep, "_readable", TEXTS, DOC, failures.alias(FAILURES))
     reason = (F.when(~F.col("_readable"), F.lit("unreadable"))
               .when(F.col(DOC).isNull(), F.lit("malformed"))
               .when(F.size(FAILURES) > 0, F.lit("bad_type")))
     # The results leave through a one-row generator. Catalyst pushes no filter
     # on generated columns below it; a pushed filter would inline the parse and
     # run it twice, the first time before the input is spread over the cluster.
-    result = F.array(F.struct(F.col(DOC).alias(DOC), F.col(FAILURES).alias(FAILURES),
+    result = F.array(F.struct(F.col(DOC).alias(DOC), F.col(TEXTS).alias(TEXTS), F.col(FAILURES).alias(FAILURES),
                               reason.alias(REASON)))
     return checked.select(*keep, F.inline(result))
 
@@ -100,11 +105,14 @@ def ingest_legacy(inventory: DataFrame, metadata_files: DataFrame,
     first that applies: missing, unreadable, malformed, bad_type. The record's
     key is the folder name, whatever the payload holds. Payloads are parsed
     where they are read and only the typed result is shuffled to meet the
-    folder list.
+    folder list. With ``folders``, only their metadata is parsed.
     """
+    meta = legacy_metadata(metadata_files, reserved)
     if folders is None:
         folders = legacy_folders(inventory, reserved)
-    meta = spread(legacy_metadata(metadata_files, reserved))
+    else:
+        meta = keep_keys(meta, folders.select(F.col(KEY).alias("_folder")), "_folder")
+    meta = spread(meta)
     parsed = parse_payloads(meta, "body", binary=True, keep=["_folder"])
     records = build_records(parsed, F.col("_folder"), keep=["_folder", FAILURES])
     records = records.drop(KEY)

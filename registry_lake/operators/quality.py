@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registry_lake.functions.json import duplicate_keys_keep_last, json_type, strict_json
+from registry_lake.functions.json import json_type, keep_last_of_repeated_keys, strict_json
 from registry_lake.operators.ingest import DOC, FAILURES, REASON, parse_payloads
 from registry_lake.operators.partitioning import spread
 from registry_lake.operators.keysets import keep_keys
@@ -185,11 +185,10 @@ def decode_raw_response(df: DataFrame, column: str = "raw_response") -> DataFram
 
     Adds ``is_json`` (null for null text). The result column is a variant.
     """
-    spark = df.sparkSession
     others = [c for c in df.columns if c != column]
-    with duplicate_keys_keep_last(spark):
-        staged = df.select(*others, F.col(column).alias("_text"),
-                           strict_json(F.col(column)).alias("_json"))
+    keep_last_of_repeated_keys(df.sparkSession)
+    staged = df.select(*others, F.col(column).alias("_text"),
+                       strict_json(F.col(column)).alias("_json"))
     decoded = F.coalesce(F.col("_json"), F.col("_text").cast("variant"))
     is_json = F.when(F.col("_text").isNotNull(), F.col("_json").isNotNull())
     return staged.select(*others, decoded.alias(column), is_json.alias("is_json"))

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.functions.records import encode_raw_response, record_from_json, stringify_busqueda_id
+from registry_lake.functions.records import (
+    TEXTS, encode_raw_response, record_from_json, stringify_busqueda_id)
 from registry_lake.functions.json import field, json_type
 from registry_lake.operators.ingest import DOC, FAILURES, REASON, parse_payloads
 from registry_lake.operators.keysets import drop_keys, keep_keys
@@ -40,11 +41,11 @@ def classify_saves(saves: DataFrame, deduplicate: bool = False,
     ``reason`` is null for a valid save, else the first that applies: no_key,
     malformed, bad_type.
     """
-    src = distinct_saves(saves) if deduplicate else saves.select(*SAVE_COLUMNS)
-    parsed = parse_payloads(spread(src), "payload", keep=["seq", KEY, "saved_at"],
+    src = distinct_saves(saves) if deduplicate else spread(saves.select(*SAVE_COLUMNS))
+    parsed = parse_payloads(src, "payload", keep=["seq", KEY, "saved_at"],
                             check_types=check_types)
     reason = F.when(F.col(KEY).isNull(), F.lit("no_key")).otherwise(F.col(REASON))
-    return parsed.select("seq", KEY, "saved_at", DOC, FAILURES, reason.alias(REASON))
+    return parsed.select("seq", KEY, "saved_at", DOC, TEXTS, FAILURES, reason.alias(REASON))
 
 
 def save_rejects(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:
@@ -61,10 +62,10 @@ def winning_saves(saves: DataFrame, classified: DataFrame | None = None) -> Data
     """Per key with a valid save: the winning ``seq``, its ``saved_at`` and parsed payload."""
     classified = classify_saves(saves) if classified is None else classified
     valid = classified.where(F.col(REASON).isNull())
-    winner = F.max_by(F.struct("seq", "saved_at", DOC), "seq")
+    winner = F.max_by(F.struct("seq", "saved_at", DOC, TEXTS), "seq")
     return (valid.groupBy(KEY)
             .agg(winner.alias("_w"))
-            .select(KEY, "_w.seq", "_w.saved_at", F.col("_w." + DOC).alias(DOC)))
+            .select(KEY, "_w.seq", "_w.saved_at", "_w." + DOC, "_w." + TEXTS))
 
 
 def latest_saves(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:

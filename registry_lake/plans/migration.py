@@ -58,8 +58,8 @@ def apply_copies(plan: DataFrame, root: str) -> DataFrame:
     Returns partida_registral, src, dst, copied, error.
     """
     todo = plan.where(F.col("listed"))
-    done = store.copy_objects(todo.select("src", "dst"), root)
-    copied = todo.select(KEY, "src").join(done, "src").select(KEY, "src", "dst", "copied", "error")
+    copied = store.copy_objects(todo.select("src", "dst", KEY), root) \
+        .select(F.col("tag").alias(KEY), "src", "dst", "copied", "error")
     skipped = plan.where(~F.col("listed")).select(
         KEY, "src", "dst", F.lit(False).alias("copied"),
         F.concat(F.lit("source not listed: "), F.col("src")).alias("error"))
@@ -136,9 +136,10 @@ def delete_legacy_objects(spark: SparkSession, inventory: DataFrame, root: str,
         done = done.unionByName(_write(store.delete_objects(level, root),
                                        f"{run_dir}/delete_status/markers-{depth}"))
     joined = plan.join(done, "key", "left")
-    return joined.groupBy(KEY).agg(
+    return _write(joined.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("planned_objects"),
-        F.count_if(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted_objects"))
+        F.count_if(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted_objects")),
+        f"{run_dir}/folder_status")
 
 
 @dataclass

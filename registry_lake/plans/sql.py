@@ -97,11 +97,11 @@ def register_lake_table(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, lake_dir: str, sql: str = ENTRY_PAGES_SQL) -> DataFrame:
-    """Run caller SQL against the registered curated table; ``{table}`` names it."""
+    """Run caller SQL against the registered curated table; the text ``{table}`` names it."""
     location = Lake(spark, lake_dir).path(REGISTRY_RECORDS)
     name = register_table(spark, location,
                           database_location=_catalog_location(spark, DEFAULT_DATABASE))
-    return spark.sql(sql.format(table=name))
+    return spark.sql(sql.replace("{table}", name))
 
 
 def sql_entries_per_office(spark: SparkSession, lake_dir: str) -> DataFrame:

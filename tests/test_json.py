@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from registry_lake.functions.json import duplicate_keys_keep_last, json_type, strict_json
+from registry_lake.functions.json import json_type, keep_last_of_repeated_keys, strict_json
 from registry_lake.operators.ingest import parse_payloads, build_records
 from registry_lake.schema import RECORD_COLUMNS
 from tests import model
@@ -84,10 +84,23 @@ def test_json_types(spark):
     texts = ['"s"', "1", "-0", "1.5", "1e3", "3.0", "12345678901234567890", "true", "null",
              "{}", "[]"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    with duplicate_keys_keep_last(spark):
-        out = df.select("t", json_type(strict_json(F.col("t"))).alias("k")).collect()
+    keep_last_of_repeated_keys(spark)
+    out = df.select("t", json_type(strict_json(F.col("t"))).alias("k")).collect()
     assert {r.t: r.k for r in out} == {t: model.json_type(json.loads(t)) for t in texts}
 
 
 def test_record_columns_order():
     assert RECORD_COLUMNS == model.COLUMNS
+
+
+def test_long_deep_and_wide_values_are_kept(spark):
+    payloads = ['{"busqueda_id": "' + "x" * 21_000_000 + '"}',
+                '{"other": ' + "[" * 1_100 + "]" * 1_100 + "}",
+                '{"busqueda_id": ' + "1" * 41 + "}",
+                '{"busqueda_id": 12345678901234567890.0}',
+                '{"raw_response": {"z": 1, "a": {"y": "\u00d1", "b": null}}}']
+    got = _classify(spark, payloads)
+    assert [got[i].reason for i in range(5)] == [None, None, None, "bad_type", None]
+    assert len(got[0].busqueda_id) == 21_000_000 and got[2].busqueda_id == "1" * 41
+    assert [tuple(f) for f in got[3]._failures] == [("busqueda_id", "string", "decimal")]
+    assert got[4].raw_response == '{"z":1,"a":{"y":"\u00d1","b":null}}'
