@@ -53,8 +53,9 @@ def shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .where(F.length("text") >= min_chars)
              .select(F.xxhash64("text").alias("key"), "id", F.expr(
                  "shiftleft(cast(version as long), 32) | line").alias("place")))
-    # Checkpointed, so that all later steps see the same partitions.
-    lines = lines.repartitionByRange("key", "id").sortWithinPartitions("key", "id", "place") \
+    # Kept, as range partitioning reads its input twice; then checkpointed, so
+    # that all later steps see the same partitions.
+    lines = scratch.keep(lines, "lines").repartitionByRange("key", "id").sortWithinPartitions("key", "id", "place") \
         .checkpoint()
     dropped = lines.mapInArrow(_dropped_lines(min_docs, keep_first, *_crossing(lines, min_docs)),
                                "id long, place long")

@@ -97,7 +97,8 @@ def documents_without_shared_lines(spark: SparkSession, lake_dir: str) -> DataFr
     lost = line_dedup.shared_lines(docs)
     cut = line_dedup.keep_lines(F.when(F.col("keep_bitmap").isNotNull(), F.col("text")),
                                 F.col("keep_bitmap"))
-    return docs.join(lost, ["doc_id", "version"], "left").select(
+    # Shuffled at every size: bitmaps grow with the documents, so a broadcast would not last.
+    return docs.join(lost.hint("merge"), ["doc_id", "version"], "left").select(
         "doc_id", F.size(F.split("text", "\n", -1)).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
         F.sha2(F.coalesce(cut, "text"), 256).alias("kept_sha256"))
