@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.llm.keyfilter import may_match
+from registry_lake.llm.keyfilter import may_match, without_keys
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.textcols import single_spaced
 
@@ -67,7 +67,9 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     dropped = Scratch(docs.sparkSession, "copies").keep(
         found.select(F.col(id_col).alias("_id"), F.expr(f"{id_col} = keep_id").alias("_repeated"))
         .distinct(), "dropped")
-    once = docs.join(dropped, docs[id_col] == dropped["_id"], "left_anti")
-    repeated = docs.join(dropped.where("_repeated"), docs[id_col] == dropped["_id"], "left_semi")
+    once = without_keys(docs, id_col, dropped, "_id")
+    again = dropped.where("_repeated")
+    repeated = may_match(docs, id_col, again, "_id") \
+        .join(again, F.col(id_col) == F.col("_id"), "left_semi")
     repeated = repeated.withColumn("_text", single_spaced(F.col(text_col)))
     return once.unionByName(repeated.dropDuplicates([id_col, "_text"]).drop("_text"))

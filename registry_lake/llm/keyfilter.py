@@ -16,15 +16,33 @@ BITS = 1 << 23
 def may_match(df: DataFrame, key: str, keys: DataFrame, keys_column: str,
               bits: int = BITS) -> DataFrame:
     """Rows of ``df`` whose ``key`` may occur in ``keys``; rows with a null key go."""
+    return _marked(df, key, keys, keys_column, bits).where("_may").drop("_may")
+
+
+def without_keys(df: DataFrame, key: str, keys: DataFrame, keys_column: str,
+                 bits: int = BITS) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in ``keys``; rows with a null key stay.
+
+    Only rows that may match are shuffled to find out.
+    """
+    marked = _marked(df, key, keys, keys_column, bits)
+    found = keys.select(F.col(keys_column).alias("_key")).hint("merge")
+    checked = marked.where("_may").join(found, marked[key] == F.col("_key"), "left_anti")
+    return marked.where("not _may").unionByName(checked).drop("_may")
+
+
+def _marked(df: DataFrame, key: str, keys: DataFrame, keys_column: str, bits: int) -> DataFrame:
     def slot(column: str):
         return F.pmod(F.xxhash64(column), F.lit(bits)) + 1
 
     bitmaps = (keys.select(slot(keys_column).alias("_slot"))
                .groupBy(F.bitmap_bucket_number("_slot").alias("_bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bitmap")))
-    rows = df.where(F.col(key).isNotNull()).withColumn("_slot", slot(key))
+    rows = df.withColumn("_slot", slot(key))
     position = F.bitmap_bit_position("_slot")
     byte = F.substring("_bitmap", (position / 8).cast("int") + 1, F.lit(1))
     is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
-    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number("_slot") == F.col("_bucket"))
-            .where(is_set).select(*df.columns))
+    bucket = F.bitmap_bucket_number("_slot") == F.col("_bucket")
+    return rows.join(F.broadcast(bitmaps), bucket, "left").select(
+        *[df[c] for c in df.columns],
+        (F.col(key).isNotNull() & F.coalesce(is_set, F.lit(False))).alias("_may"))

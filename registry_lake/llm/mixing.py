@@ -124,7 +124,8 @@ def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats:
     taken = Scratch(docs.sparkSession, "mix").keep(
         mix.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
         .where("_copies > 0"), "taken")
-    return docs.join(taken, docs[id_col] == taken["_id"]) \
+    # Shuffled at every size: the ids grow with the documents.
+    return docs.join(taken.hint("merge"), docs[id_col] == taken["_id"]) \
         .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(*docs.columns)
 
 

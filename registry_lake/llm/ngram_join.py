@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.llm.components import connected_components
-from registry_lake.llm.keyfilter import may_match
+from registry_lake.llm.keyfilter import may_match, without_keys
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.shingles import shingle_sets
 
@@ -86,7 +86,7 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     others = Scratch(docs.sparkSession, "near-copies").keep(
         found.where(f"{id_col} != component_id").select(F.col(id_col).alias("_id")).distinct(),
         "others")
-    return docs.join(others, docs[id_col] == others["_id"], "left_anti")
+    return without_keys(docs, id_col, others, "_id")
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
