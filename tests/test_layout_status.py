@@ -16,17 +16,17 @@ def _inventory(spark, keys, when=AS_OF):
 
 
 def test_legacy_folders_skip_reserved_and_root_files(spark):
-    inv = _inventory(spark, ["12345P-/metadata.json", "runs/run1/x", "67890P-/a.pdf",
+    inv = _inventory(spark, ["40817P-/metadata.json", "runs/run1/x", "55126P-/a.pdf",
                              "linked/linked_ocr_1.json", "athena-results/q.csv", "README.txt",
                              "tmp/", "/odd"])
     got = {r[0] for r in layout.legacy_folders(inv).collect()}
-    assert got == {"12345P-", "67890P-", "tmp"}
+    assert got == {"40817P-", "55126P-", "tmp"}
 
 
 def test_limit_follows_listing_byte_order(spark):
-    inv = _inventory(spark, ["12345P/a", "12345P-/a", "00001/a"])
+    inv = _inventory(spark, ["40817P/a", "40817P-/a", "00001/a"])
     got = [tuple(r) for r in layout.limit_folders(layout.legacy_folders(inv), 2).collect()]
-    assert got == [(1, "00001"), (2, "12345P-")]
+    assert got == [(1, "00001"), (2, "40817P-")]
 
 
 def test_cleanup_plan_never_crosses_folders(spark):
@@ -89,7 +89,7 @@ def test_metadata_exists_on_empty_index(spark):
 
 def test_large_limits_rank_without_gathering(spark):
     # made-up folder names, more than the one-task threshold used here
-    names = [f"{i:05d}" for i in range(0, 400, 3)] + ["12345P", "12345P-"]
+    names = [f"{i:05d}" for i in range(0, 400, 3)] + ["40817P", "40817P-"]
     inv = _inventory(spark, [f"{n}/a" for n in names])
     folders = layout.legacy_folders(inv).repartition(5)
     small = [tuple(r) for r in layout.limit_folders(folders, 100).collect()]

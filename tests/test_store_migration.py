@@ -22,8 +22,8 @@ def _tree(root):
         "00708079/metadata.json": json.dumps(FULL).encode(),
         "00708079/partida_00708079.pdf": b"%PDF-1.4 one",
         "00708079/_note.txt": b"",
-        "12345P-/metadata.json": b"{bad",
-        "12345P-/partida_12345P-.pdf": b"%PDF-1.4 two",
+        "40817P-/metadata.json": b"{bad",
+        "40817P-/partida_40817P-.pdf": b"%PDF-1.4 two",
         "AAA/notes.txt": b"no metadata here",
         "runs/run1/log.txt": b"x",
         "curated/old.parquet": b"x",
@@ -43,9 +43,9 @@ def test_listing_keeps_every_object(spark, scratch):
     assert listing == {**{k: len(v) for k, v in files.items()}, "tmp/": 0}
     prefixed = {r.key for r in store.list_objects(spark, scratch, "00708079/p").collect()}
     assert prefixed == {"00708079/partida_00708079.pdf"}
-    known = spark.createDataFrame([("00708079",), ("12345P-",)], "key string")
+    known = spark.createDataFrame([("00708079",), ("40817P-",)], "key string")
     listed = {r.key for r in store.list_objects(spark, scratch, folders=known).collect()}
-    assert listed == {k for k in files if k.split("/")[0] in ("00708079", "12345P-")}
+    assert listed == {k for k in files if k.split("/")[0] in ("00708079", "40817P-")}
 
 
 def test_write_read_and_refuse_escaping_keys(spark, scratch):
@@ -74,11 +74,11 @@ def test_migrate_verify_and_clean_up(spark, scratch):
     assert records["00708079"].busqueda_id == "7"
     assert json.loads(records["00708079"].raw_response) == {"foo": "bar"}
     rejects = {r.partida_registral: r.reason for r in run.rejects.collect()}
-    assert rejects == {"12345P-": "malformed", "AAA": "missing", "tmp": "missing"}
+    assert rejects == {"40817P-": "malformed", "AAA": "missing", "tmp": "missing"}
     summary = run.summary.first().asDict()
     assert summary == {"folders": 4, "metadata_ok": 1, "metadata_failed": 3, "pdfs_copied": 2,
                        "pdfs_failed": 2, "total_failures": 5}
-    with open(os.path.join(scratch, "documents/partida_12345P-.pdf"), "rb") as f:
+    with open(os.path.join(scratch, "documents/partida_40817P-.pdf"), "rb") as f:
         assert f.read() == b"%PDF-1.4 two"
 
     # the gate fails (missing records), so a run without dry run deletes nothing
