@@ -68,8 +68,8 @@ def parse_payloads(df: DataFrame, payload: str, binary: bool = False,
     # The results leave through a one-row generator. Catalyst pushes no filter
     # on generated columns below it; a pushed filter would inline the parse and
     # run it twice, the first time before the input is spread over the cluster.
-    result = F.array(F.struct(F.col(DOC).alias(DOC), F.col(TEXTS).alias(TEXTS), F.col(FAILURES).alias(FAILURES),
-                              reason.alias(REASON)))
+    result = F.array(F.struct(F.col(DOC).alias(DOC), F.col(TEXTS).alias(TEXTS),
+                              F.col(FAILURES).alias(FAILURES), reason.alias(REASON)))
     return checked.select(*keep, F.inline(result))
 
 
