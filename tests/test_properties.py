@@ -125,13 +125,13 @@ def _mutate(text: str, how: int, cut: int) -> str:
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(ANY, st.integers(0, 6), st.integers(0, 50)), min_size=20, max_size=40))
 def test_strict_parse_accepts_exactly_python_json(spark, cases):
-    from registry_lake.functions.json import duplicate_keys_keep_last, strict_json
+    from registry_lake.functions.json import keep_last_of_repeated_keys, strict_json
 
     texts = [_mutate(json.dumps(value), how, cut) for value, how, cut in cases]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
-    with duplicate_keys_keep_last(spark):
-        got = {r.i: r.ok for r in df.select(
-            "i", strict_json(F.col("t")).isNotNull().alias("ok")).collect()}
+    keep_last_of_repeated_keys(spark)
+    got = {r.i: r.ok for r in df.select(
+        "i", strict_json(F.col("t")).isNotNull().alias("ok")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == model.parse_value(text)[0], repr(text)
 
