@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.keys import (
@@ -53,26 +53,18 @@ def document_ids(inventory: DataFrame) -> DataFrame:
             .distinct())
 
 
-# Up to this many ranked rows meet in one task; larger limits rank in parallel.
-TOP_N_IN_ONE_TASK = 100_000
-
-
-def limit_folders(folders: DataFrame, n: int, top_n_in_one_task: int = TOP_N_IN_ONE_TASK) -> DataFrame:
+def limit_folders(folders: DataFrame, n: int) -> DataFrame:
     """The first ``n`` folders in listing order, ranked 1..n.
 
     Listing order is ascending byte order of ``folder + '/'``, so ``12345P-``
-    precedes ``12345P``. For a small ``n`` each partition keeps its own first
-    ``n`` and only those meet in one task. A larger ``n`` is ranked without
-    gathering: see :func:`rank_in_order`.
+    precedes ``12345P``. Folders are ranked without gathering them in one task:
+    see :func:`rank_in_order`.
     """
     if n < 0:
         raise ValueError(f"limit must not be negative: {n}")
     order = F.concat(F.col(KEY), F.lit("/"))
-    if n > top_n_in_one_task:
-        ranked = rank_in_order(folders.select(KEY, order.alias("_order")), "_order")
-        return ranked.where(F.col("rank") <= n).select(F.col("rank").cast("int"), KEY)
-    top = folders.orderBy(order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(order)).cast("int").alias("rank"), KEY)
+    ranked = rank_in_order(folders.select(KEY, order.alias("_order")), "_order")
+    return ranked.where(F.col("rank") <= n).select(F.col("rank").cast("int"), KEY)
 
 
 def rank_in_order(df: DataFrame, order: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A small table stored in one Parquet row group is read by one task. Before
 work that costs far more than reading (JSON parsing, type checks), such input
-is spread round-robin over the cluster's cores. Input that already arrives in
-enough splits, as any large table does, is left alone and never shuffled.
+is spread round-robin over the cluster's cores. Input stored in enough files,
+as any large table is, is left alone and never shuffled.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df``, repartitioned round-robin when it has fewer partitions than cores."""
+    """``df``, repartitioned round-robin when it is read from fewer files than there are cores.
+
+    Only the list of files is looked at: no part of ``df`` runs here.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df

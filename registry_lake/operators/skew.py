@@ -2,28 +2,26 @@
 
 Requests repeat ids, and one id may take a third of all rows. A plain shuffle
 join sends all of that id's rows to one task. Here the probing side is counted
-per key first (partial aggregation, so the count itself is balanced). A key is
-hot when it holds at least ``1 / max_hot_keys`` of all rows, so there are at
-most ``max_hot_keys`` hot keys by construction: that set, and the matching rows
-of the other side, have a proven size bound and are broadcast. Rows with hot
-keys then join without a shuffle, spread over the tasks that read them; all
-other rows take the ordinary shuffle join.
+per key first (partial aggregation, so the count itself is balanced). A key that
+holds at least ``1 / PARTS`` of the rows is hot and is dealt over as many pieces
+as it holds such shares; the other side's rows of that key are repeated once per
+piece. There are at most ``PARTS`` hot keys and ``2 * PARTS`` pieces by
+construction, whatever the size of the tables, so only that list of keys is
+broadcast and every row takes the same shuffle join.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT = "_hot_key"
+PIECES = "_pieces"
 
-# A key is hot when it holds at least 1/MAX_HOT_KEYS of the probing rows and at
-# least MIN_HOT_ROWS rows; below that floor a skewed key is too small to matter.
-MAX_HOT_KEYS = 1000
-MIN_HOT_ROWS = 100_000
+# No piece of a key holds much more than 1/PARTS of the probing rows.
+PARTS = 1000
 
 
 @dataclass
@@ -33,59 +31,39 @@ class KeyStats:
     counts: DataFrame
     distinct: int
     total: int
-    top: int
 
 
 def key_stats(left: DataFrame, key: Column) -> KeyStats:
     """Counts rows per non-null ``key`` of ``left`` in one partially aggregated pass."""
     counts = left.select(key.alias(HOT)).where(F.col(HOT).isNotNull()) \
         .groupBy(HOT).agg(F.count(F.lit(1)).alias("_n"))
-    row = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("_n").alias("total"),
-                     F.max("_n").alias("top")).first()
-    return KeyStats(counts, row["distinct"], row["total"] or 0, row["top"] or 0)
+    row = counts.agg(F.count(F.lit(1)).alias("distinct"), F.sum("_n").alias("total")).first()
+    return KeyStats(counts, row["distinct"], row["total"] or 0)
 
 
-def hot_keys(left: DataFrame, key: Column, max_hot_keys: int | None = None,
-             min_hot_rows: int | None = None, stats: KeyStats | None = None) -> DataFrame | None:
-    """Keys of ``left`` holding at least 1/max_hot_keys of its rows (and ``min_hot_rows``).
-
-    None when no key is hot. At most ``max_hot_keys`` keys qualify. ``stats``
-    may carry :func:`key_stats` of the same key, computed once for several uses.
-    """
-    max_hot_keys = max_hot_keys or MAX_HOT_KEYS
-    min_hot_rows = MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows
-    stats = key_stats(left, key) if stats is None else stats
-    if stats.total == 0:
-        return None
-    threshold = max(min_hot_rows, math.ceil(stats.total / max_hot_keys))
-    if stats.top < threshold:
-        return None
-    return stats.counts.where(F.col("_n") >= threshold).select(HOT)
+def hot_keys(stats: KeyStats, parts: int = PARTS) -> DataFrame:
+    """Keys holding at least ``1 / parts`` of the rows, and the pieces each is dealt over."""
+    share = F.col("_n") * F.lit(parts) / F.lit(max(stats.total, 1))
+    return stats.counts.where(share >= 1).select(HOT, F.ceil(share).cast("int").alias(PIECES))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
-                  how: str = "left", max_hot_keys: int | None = None,
-                  min_hot_rows: int | None = None, max_broadcast_rows: int = 1_000_000,
+                  how: str = "left", parts: int = PARTS,
                   stats: KeyStats | None = None) -> DataFrame:
-    """``left`` joined to ``right`` on ``left_key == right[right_key]``, hot keys split out.
+    """``left`` joined to ``right`` on ``left_key == right[right_key]``, hot keys dealt out.
 
-    ``how`` is ``left`` or ``inner``. The right rows of hot keys are broadcast
-    only when they number at most ``max_broadcast_rows``; otherwise the whole
-    join falls back to the shuffle join, whose skewed partitions adaptive
-    execution splits. ``stats`` may carry :func:`key_stats` of ``left_key``.
+    ``how`` is ``left`` or ``inner``. A row's piece follows from a hash of its
+    columns, so a repeated task deals it the same way; only rows equal in every
+    column stay together. ``stats`` may carry :func:`key_stats` of ``left_key``.
     """
     probed = left.withColumn("_join_key", left_key)
-    hot = hot_keys(probed, F.col("_join_key"), max_hot_keys, min_hot_rows, stats)
-
-    def join(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
-        return lhs.join(rhs, lhs["_join_key"] == rhs[right_key], how).drop("_join_key")
-
-    if hot is None:
-        return join(probed, right)
-    hot = F.broadcast(hot)
-    hot_right = right.join(hot, right[right_key] == hot[HOT], "left_semi")
-    if hot_right.count() > max_broadcast_rows:
-        return join(probed, right)
-    hot_left = probed.join(hot, probed["_join_key"] == hot[HOT], "left_semi")
-    cold_left = probed.join(hot, probed["_join_key"] == hot[HOT], "left_anti")
-    return join(hot_left, F.broadcast(hot_right)).unionByName(join(cold_left, right))
+    stats = key_stats(probed, F.col("_join_key")) if stats is None else stats
+    hot = F.broadcast(hot_keys(stats, parts))
+    piece = F.pmod(F.xxhash64(*left.columns), F.col(PIECES)).cast("int")
+    lhs = (probed.join(hot, F.col("_join_key") == F.col(HOT), "left")
+           .withColumn("_piece", F.coalesce(piece, F.lit(0))).drop(HOT, PIECES))
+    copies = F.sequence(F.lit(0), F.coalesce(F.col(PIECES), F.lit(1)) - 1)
+    rhs = (right.join(hot, F.col(right_key) == F.col(HOT), "left")
+           .withColumn("_copy", F.explode(copies)).drop(HOT, PIECES))
+    same = (lhs["_join_key"] == rhs[right_key]) & (F.col("_piece") == F.col("_copy"))
+    return lhs.join(rhs, same, how).drop("_join_key", "_piece", "_copy")

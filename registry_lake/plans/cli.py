@@ -22,7 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="job", required=True)
 
     migrate = sub.add_parser("migrate", help="ingest legacy metadata and copy legacy PDFs")
-    migrate.add_argument("--lake", required=True, help="folder of the lake's tables")
+    migrate.add_argument("--lake", help="folder of the lake's tables; without it, the store is read")
     migrate.add_argument("--store", help="store root holding the legacy objects")
     migrate.add_argument("--output-dir", help="where the curated table is written")
     migrate.add_argument("--dry-run", action="store_true", help="write the table only")
@@ -53,12 +53,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "migrate" and not (args.lake or args.store):
+        parser.error("migrate needs --lake or --store")
     spark = configure(SparkSession.builder.appName(f"registry-lake-{args.job}").getOrCreate())
-    lake = Lake(spark, args.lake)
     if args.job == "migrate":
+        if args.lake:
+            lake = Lake(spark, args.lake)
+            inventory, metadata_files = lake.inventory, lake.metadata_files
+        else:
+            inventory, metadata_files = migration.store_tables(spark, args.store)
         result = migration.migrate_layout(
-            spark, lake.inventory, lake.metadata_files, args.store, args.output_dir,
+            spark, inventory, metadata_files, args.store, args.output_dir,
             replace=args.keep_existing is None, dry_run=args.dry_run, skip_pdfs=args.skip_pdfs,
             limit=args.limit, index_dir=args.keep_existing)
         result.preview.show(truncate=False)
@@ -66,9 +73,12 @@ def main(argv: list[str] | None = None) -> int:
         print(f"curated table: {result.table_dir}")
         return 0
     if args.job == "verify":
+        lake = Lake(spark, args.lake)
         result = migration.verify_and_cleanup(spark, lake.inventory, lake.index, args.store,
                                               dry_run=not args.delete)
         result.report.show(truncate=False)
+        if not result.passed:
+            reports.sample_missing(spark, args.lake).show(truncate=False)
         return 0 if result.passed else 1
     if args.job == "validate":
         try:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from registry_lake.functions.keys import legacy_metadata_key
 from registry_lake.operators import ingest, saves
 from registry_lake.operators.ingest import FAILURES
+from registry_lake.operators.keysets import keep_keys
 from registry_lake.plans import migration, sql
 from registry_lake.schema import KEY
 from registry_lake.sources.index import present_lists, read_index, write_index
@@ -84,7 +85,8 @@ def read_objects(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     ids = lake.requests.where(F.col(KEY).isNotNull()).select(KEY).distinct()
     wanted = ids.select(KEY, legacy_metadata_key(KEY).alias("key"))
-    bodies = lake.metadata_files.select(F.col("key").alias("_key"), "body")
+    bodies = keep_keys(lake.metadata_files.select(F.col("key").alias("_key"), "body"),
+                       wanted.select(F.col("key").alias("_key")), "_key")
     joined = wanted.join(bodies, wanted["key"] == bodies["_key"], "left")
     return joined.select(KEY, "key", F.col("_key").isNotNull().alias("found"),
                          F.col("body").alias("content"))

@@ -42,6 +42,24 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def store_tables(spark: SparkSession, root: str, run_dir: str | None = None,
+                 reserved=RESERVED_PREFIXES) -> tuple[DataFrame, DataFrame]:
+    """The listing of the store at ``root`` and the bodies of its legacy metadata files.
+
+    Both are written to the run folder, so the store is listed and read once.
+    """
+    run_dir = run_dir or new_run_dir(spark, "store")
+    inventory = _write(store.list_objects(spark, root), f"{run_dir}/listing")
+    keys = layout.legacy_keys(layout.legacy_folders(inventory, reserved)) \
+        .select(F.col("metadata_key").alias("key"))
+    found = store.read_objects(inventory.join(keys, "key", "left_semi"), root)
+    bodies = _write(found, f"{run_dir}/metadata")
+    failed = bodies.where(F.col("error").isNotNull()).select("key", "error").first()
+    if failed:
+        raise OSError(f"cannot read {failed['key']}: {failed['error']}")
+    return inventory, bodies.where("found").select("key", F.col("content").alias("body"))
+
+
 # -- documents ---------------------------------------------------------------
 
 def copy_plan(folders: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -118,17 +136,21 @@ def delete_legacy_objects(spark: SparkSession, inventory: DataFrame, root: str,
 
     The plan is written before anything is deleted. Folder names that are
     empty or contain ``..`` are refused: their objects stay planned and are
-    never deleted. Folder markers (keys ending in ``/``) are deleted after the
-    objects, deepest first, and only when their folder is empty. A failure in
-    one folder does not stop the others.
+    never deleted. Every folder that held a planned object is deleted after the
+    objects, deepest first, and only when it is empty. A failure in one folder
+    does not stop the others. The counts per folder are written as a table.
     """
     run_dir = run_dir or new_run_dir(spark, "cleanup")
     plan = _write(layout.cleanup_plan(inventory, reserved), f"{run_dir}/delete_plan")
     allowed = plan.where((F.col(KEY) != "") & ~F.col(KEY).contains(".."))
     objects = allowed.where(~F.col("key").endswith("/"))
     done = _write(store.delete_objects(objects.select("key"), root), f"{run_dir}/delete_status/objects")
-    # Folder markers go after the objects, deepest first, one pass per depth.
-    markers = allowed.where(F.col("key").endswith("/")).withColumn(
+    # Folders go after the objects, deepest first, one pass per depth: those listed
+    # as markers and those that exist only through the objects inside them.
+    parts = F.split(F.col("key"), "/")
+    parents = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
+                          lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
+    markers = allowed.select(F.explode(parents).alias("key")).distinct().withColumn(
         "_depth", F.size(F.split(F.col("key"), "/")))
     depths = sorted((r[0] for r in markers.select("_depth").distinct().collect()), reverse=True)
     for depth in depths:

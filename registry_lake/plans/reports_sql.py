@@ -36,7 +36,7 @@ def _fresh(lm: str, ttl: str) -> str:
     return f"coalesce(({AS_OF_US} - epoch_us({lm})) <= CAST({ttl} AS BIGINT) * 1000000, false)"
 
 
-ORACLE_SQL = {
+REPORTS_SQL = {
     "legacy_folders": f"WITH {FOLDERS} SELECT partida_registral FROM folders",
     "document_ids": f"WITH {DOC_IDS} SELECT partida_registral FROM doc_ids",
     "legacy_keys": f"""WITH {FOLDERS}

@@ -12,10 +12,10 @@ newer row, and a redelivered save changes nothing. Every ``compact_every``
 micro-batches the merged view is written as ``snapshots/<batch>`` so that
 readers merge only a bounded number of deltas.
 
-Exactly-once across restarts: a micro-batch's files are named by its batch id
-and overwritten by a replay. When the query restarts from its checkpoint,
-Spark replays an uncommitted batch with the same id and the same input, so the
-replay writes the same files. A delta or snapshot is visible only once its
+Exactly-once across restarts: a micro-batch's files are named by its batch id.
+When the query restarts from its checkpoint, Spark replays an uncommitted batch
+with the same id and the same input; the replay leaves complete files as they
+are and writes the others anew. A delta or snapshot is visible only once its
 ``_SUCCESS`` marker exists, so readers always see whole micro-batches.
 """
 
@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.functions.records import record_from_json
-from registry_lake.operators.ingest import DOC
+from registry_lake.operators.ingest import DOC, FAILURES
 from registry_lake.operators.keysets import drop_keys, keep_keys
-from registry_lake.operators.saves import SAVE_COLUMNS, save_rejects, winning_saves
+from registry_lake.operators.saves import classify_saves, save_rejects, winning_saves
 from registry_lake.schema import KEY, RECORD_COLUMNS
 
 SEQ = "_seq"
@@ -51,20 +51,23 @@ def _complete(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
-def read_feed(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The save feed at ``path`` as a stream: a folder of Parquet files, or one file."""
+def read_feed(spark: SparkSession, path: str, schema, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The save feed at ``path`` as a stream: a folder of Parquet files, or one file.
+
+    A micro-batch takes files up to ``batch_bytes`` in all, and one file at least.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if hpath.getFileSystem(conf).getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
 
 
-def batch_winners(batch: DataFrame) -> DataFrame:
+def batch_winners(batch: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Each key's winning save in a batch, as a record with its ``_seq``."""
-    won = winning_saves(batch)
+    won = winning_saves(batch, classified)
     return won.select(*record_from_json(F.col(DOC), F.col(KEY)), F.col("seq").alias(SEQ))
 
 
@@ -112,16 +115,31 @@ def table_view(spark: SparkSession, table_root: str, initial: DataFrame,
     return merge_deltas(base, spark.read.parquet(*paths))
 
 
+def _new_rejects(rejects: DataFrame, table_root: str, batch_id: int) -> DataFrame:
+    """``rejects`` without the saves that an earlier micro-batch has quarantined."""
+    spark = rejects.sparkSession
+    earlier = [f"{table_root}/quarantine/{b}" for b in _complete(spark, f"{table_root}/quarantine")
+               if b < batch_id]
+    if not earlier:
+        return rejects
+    return rejects.join(spark.read.parquet(*earlier).select("seq"), "seq", "left_anti") \
+        .select(*rejects.columns)
+
+
 def _apply_batch(initial: DataFrame, table_root: str, compact_every: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select(*SAVE_COLUMNS).persist()
-        save_rejects(batch).write.mode("overwrite").option("compression", "zstd") \
-            .parquet(f"{table_root}/quarantine/{batch_id}")
-        batch_winners(batch).write.mode("overwrite").option("compression", "zstd") \
-            .parquet(f"{table_root}/deltas/{batch_id}")
-        batch.unpersist()
-        if (batch_id + 1) % compact_every == 0:
+        # The delta is written last: once it is complete, so is the quarantine.
+        if batch_id not in _complete(spark, f"{table_root}/deltas"):
+            classified = classify_saves(batch).drop(FAILURES).persist()
+            _new_rejects(save_rejects(batch, classified), table_root, batch_id) \
+                .write.mode("overwrite").option("compression", "zstd") \
+                .parquet(f"{table_root}/quarantine/{batch_id}")
+            batch_winners(batch, classified).write.mode("overwrite").option("compression", "zstd") \
+                .parquet(f"{table_root}/deltas/{batch_id}")
+            classified.unpersist()
+        if (batch_id + 1) % compact_every == 0 \
+                and batch_id not in _complete(spark, f"{table_root}/snapshots"):
             snapshot = table_view(spark, table_root, initial, upto=batch_id,
                                   snapshots_before=batch_id)
             snapshot.write.mode("overwrite").option("compression", "zstd") \
@@ -147,4 +165,4 @@ def current_table(spark: SparkSession, table_root: str, initial: DataFrame) -> D
 
 def quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     """Every quarantined save once, however often it was delivered or replayed."""
-    return spark.read.parquet(f"{table_root}/quarantine/*").dropDuplicates(["seq"])
+    return spark.read.parquet(f"{table_root}/quarantine/*")

@@ -87,15 +87,12 @@ def test_metadata_exists_on_empty_index(spark):
     assert status.metadata_exists(requests, index).where(F.col("has_metadata")).count() == 0
 
 
-def test_large_limits_rank_without_gathering(spark):
-    # made-up folder names, more than the one-task threshold used here
+def test_limits_rank_over_many_partitions(spark):
+    # made-up folder names
     names = [f"{i:05d}" for i in range(0, 400, 3)] + ["40817P", "40817P-"]
     inv = _inventory(spark, [f"{n}/a" for n in names])
     folders = layout.legacy_folders(inv).repartition(5)
-    small = [tuple(r) for r in layout.limit_folders(folders, 100).collect()]
-    large = sorted(tuple(r) for r in layout.limit_folders(folders, 100, top_n_in_one_task=10).collect())
-    assert large == small
-    assert small[-1][0] == 100
-    everything = sorted(tuple(r) for r in layout.limit_folders(folders, 1000, 10).collect())
+    everything = sorted(tuple(r) for r in layout.limit_folders(folders, 1000).collect())
+    assert sorted(tuple(r) for r in layout.limit_folders(folders, 100).collect()) == everything[:100]
     assert [r[0] for r in everything] == list(range(1, len(names) + 1))
     assert [r[1] for r in everything] == sorted(names, key=lambda n: (n + "/").encode())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from registry_lake.operators.skew import balanced_join, hot_keys
+from registry_lake.operators.skew import balanced_join, hot_keys, key_stats
 
 
 def _value(v):
@@ -19,33 +19,33 @@ def test_hot_keys_are_split_out_and_results_equal(spark):
         [(i, "hot") for i in range(60)] + [(100 + i, f"k{i}") for i in range(20)]
         + [(200, None), (201, "missing")], "request_id bigint, k string")
     right = spark.createDataFrame([("hot", 1), ("k3", 2), ("k7", 3), ("k7", 4)], "rk string, v int")
-    hot = hot_keys(left, F.col("k"), max_hot_keys=10, min_hot_rows=5)
-    assert [r[0] for r in hot.collect()] == ["hot"]
+    hot = hot_keys(key_stats(left, F.col("k")), parts=10)
+    assert [tuple(r) for r in hot.collect()] == [("hot", 8)]
     for how in ("left", "inner"):
         plain = left.join(right, left["k"] == right["rk"], how)
-        split = balanced_join(left, right, F.col("k"), "rk", how, max_hot_keys=10, min_hot_rows=5)
+        split = balanced_join(left, right, F.col("k"), "rk", how, parts=10)
         assert _rows(split.select(*plain.columns)) == _rows(plain)
 
 
-def test_no_hot_keys_below_the_row_floor(spark):
-    left = spark.createDataFrame([(i, "a") for i in range(10)], "request_id bigint, k string")
-    assert hot_keys(left, F.col("k"), max_hot_keys=2, min_hot_rows=100) is None
+def test_empty_sides(spark):
+    left = spark.createDataFrame([], "request_id bigint, k string")
+    right = spark.createDataFrame([("a", 1)], "rk string, v int")
+    assert balanced_join(left, right, F.col("k"), "rk").collect() == []
+    some = spark.createDataFrame([(1, "a"), (2, None)], "request_id bigint, k string")
+    assert _rows(balanced_join(some, right.limit(0), F.col("k"), "rk")) == [
+        (1, "a", None, None), (2, None, None, None)]
 
 
-def test_probes_with_a_hot_requested_id(spark, data_dir, monkeypatch):
-    from registry_lake.operators import skew
+def test_building_typed_saves_shuffles_nothing(spark, data_dir):
     from registry_lake.plans import reports
 
-    lake = f"{data_dir}/sf0.01"
-    names = ["metadata_exists", "document_exists", "objects_exist", "recent_outputs",
-             "lookup_records"]
-    plain = {n: _rows(getattr(reports, n)(spark, lake)) for n in names}
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 20)
-    lake_requests = spark.read.parquet(f"{lake}/lookup_requests.parquet")
-    assert skew.hot_keys(lake_requests, F.col("partida_registral")) is not None
-    for n in names:
-        assert _rows(getattr(reports, n)(spark, lake)) == plain[n], n
+    spark.sparkContext.setJobGroup("building", "building")
+    reports.conform_schema(spark, f"{data_dir}/sf0.001")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    # only Parquet schemas are read; a shuffle would give a job a second stage
+    assert all(len(tracker.getJobInfo(job).stageIds) == 1
+               for job in tracker.getJobIdsForGroup("building"))
 
 
 def test_key_sets_broadcast_or_shuffle_alike(spark, monkeypatch):

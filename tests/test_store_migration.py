@@ -177,3 +177,36 @@ def test_command_line_stream_resumes(spark, data_dir, scratch):
     # a second run over the same feed finds nothing new and writes no delta
     assert cli.main(["stream", "--lake", lake, "--run-dir", run_dir]) == 0
     assert sorted(os.listdir(os.path.join(run_dir, "table", "deltas"))) == deltas
+
+
+def test_a_passing_check_deletes_every_legacy_folder(spark, tmp_path):
+    # made-up store: two complete records, one with a nested scan
+    root = str(tmp_path / "store")
+    kept = {"documents/partida_A1.pdf", "documents/partida_B2.pdf", "runs/log.txt"}
+    legacy = {"A1/metadata.json", "A1/partida_A1.pdf", "A1/scans/old/page_001.png",
+              "B2/metadata.json", "B2/partida_B2.pdf"}
+    for key in kept | legacy:
+        os.makedirs(os.path.dirname(os.path.join(root, key)), exist_ok=True)
+        with open(os.path.join(root, key), "wb") as f:
+            f.write(b"x")
+    inventory = store.list_objects(spark, root).cache()
+    index = spark.createDataFrame([("A1",), ("B2",)], "partida_registral string")
+    run_dir = str(tmp_path / "run")
+    dry = migration.verify_and_cleanup(spark, inventory, index, root, run_dir=str(tmp_path / "dry"))
+    assert dry.passed and {r.key for r in store.list_objects(spark, root).collect()} == kept | legacy
+
+    result = migration.verify_and_cleanup(spark, inventory, index, root, dry_run=False, run_dir=run_dir)
+    assert result.passed and result.report.first().deleted_objects == len(legacy)
+    assert {r.key for r in store.list_objects(spark, root).collect()} == kept
+    folders = {tuple(r) for r in spark.read.parquet(f"{run_dir}/folder_status").collect()}
+    assert folders == {("A1", 3, 3), ("B2", 2, 2)}
+
+
+def test_command_line_migrates_straight_from_a_store(spark, tmp_path):
+    from registry_lake.plans import cli
+
+    root, out = str(tmp_path / "store"), str(tmp_path / "curated")
+    files = _tree(root)
+    assert cli.main(["migrate", "--store", root, "--output-dir", out, "--dry-run"]) == 0
+    assert [r.partida_registral for r in read_index(spark, out).collect()] == ["00708079"]
+    assert {r.key for r in store.list_objects(spark, root).collect()} == {*files, "tmp/"}

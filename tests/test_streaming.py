@@ -31,7 +31,7 @@ def _write_parts(feed, folder, parts):
 
 
 def _run(spark, feed_dir, schema, index, root, compact_every):
-    stream = read_feed(spark, feed_dir, schema)
+    stream = read_feed(spark, feed_dir, schema, batch_bytes=1)
     query = start_streaming_upsert(spark, stream, index, f"{root}/table", f"{root}/checkpoint",
                                    compact_every=compact_every)
     query.awaitTermination()
@@ -72,5 +72,5 @@ def test_restarts_give_the_batch_result(spark, data_dir, scratch, compact_every)
     assert _rows(current_table(spark, f"{root}/table", index)) == _rows(expected)
     if compact_every == 2:
         assert sorted(os.listdir(os.path.join(root, "table", "snapshots"))) == ["1", "3"]
-    quarantined = {r.seq for r in quarantine(spark, f"{root}/table").collect()}
-    assert quarantined == {r.seq for r in S.save_rejects(feed).collect()}
+    quarantined = sorted(r.seq for r in quarantine(spark, f"{root}/table").collect())
+    assert quarantined == sorted(r.seq for r in S.save_rejects(feed).collect())
