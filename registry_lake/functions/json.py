@@ -15,8 +15,13 @@ session says otherwise: call :func:`keep_last_of_repeated_keys` first.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 # A marker no real document contains; it closes the array the text is parsed in.
 _END_MARKER = "registry-lake:end-of-json:5f0c2a9e4b7d4c1f8e3a6b2d9c0e1f47"
@@ -139,3 +144,33 @@ def _path_step(name: str) -> str:
     if name.replace("_", "a").isalnum():
         return name
     return "['" + name.replace("'", "\\'") + "']"
+
+
+def _number(text: str) -> tuple[Decimal]:
+    """A number by its exact value; the tuple tells it from a boolean."""
+    return (Decimal(text),)
+
+
+def _not_json(text: str):
+    raise ValueError(f"not JSON: {text}")
+
+
+def _same_json(a: str | None, b: str | None) -> bool:
+    if a is None or b is None:
+        return a is b
+    try:
+        first, second = (json.loads(text, parse_int=_number, parse_float=_number,
+                                    parse_constant=_not_json) for text in (a, b))
+        return first == second
+    except (ValueError, ArithmeticError, RecursionError):
+        return a == b
+
+
+@F.pandas_udf(BooleanType())
+def same_json(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether two texts hold equal JSON values; texts that are not JSON are compared as they are.
+
+    Key order, spacing and escapes do not matter, numbers count by value and a
+    repeated key has its last value. Nulls equal each other only.
+    """
+    return pd.Series([_same_json(*pair) for pair in zip(a, b)], dtype=bool)

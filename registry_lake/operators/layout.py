@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.keys import (
-    DOCUMENT_PREFIX, RESERVED_PREFIXES, document_id, legacy_metadata_key, legacy_pdf_key,
-    top_level)
+    DOCUMENT_PREFIX, RESERVED_PREFIXES, document_id, document_key, legacy_metadata_key,
+    legacy_pdf_key, top_level)
 from registry_lake.schema import KEY
 
 
@@ -53,6 +53,11 @@ def document_ids(inventory: DataFrame) -> DataFrame:
             .distinct())
 
 
+def exact_document_ids(inventory: DataFrame) -> DataFrame:
+    """Distinct ids whose document key is listed exactly, not in a folder below."""
+    return document_ids(inventory.where(F.col("key") == document_key(document_id("key"))))
+
+
 def limit_folders(folders: DataFrame, n: int) -> DataFrame:
     """The first ``n`` folders in listing order, ranked 1..n.
 
@@ -92,15 +97,16 @@ def rank_in_order(df: DataFrame, order: str) -> DataFrame:
     return ranked.select(*df.columns, (F.col("_start") + position + 1).alias("rank"))
 
 
-def cleanup_plan(inventory: DataFrame, reserved: Iterable[str] = RESERVED_PREFIXES) -> DataFrame:
-    """Every listed object inside a legacy folder: key, partida_registral, size.
+def cleanup_plan(inventory: DataFrame, reserved: Iterable[str] = RESERVED_PREFIXES,
+                 *more: str) -> DataFrame:
+    """Every listed object inside a legacy folder: key, partida_registral, size, and ``more``.
 
     The folder is read from the key itself, so ``123`` never claims ``1234/...``
     and nested keys such as ``{folder}/scans/x.png`` belong to their folder.
     """
     reserved = tuple(reserved)
     return (inventory
-            .select("key", _legacy_folder(F.col("key"), reserved).alias(KEY), "size")
+            .select("key", _legacy_folder(F.col("key"), reserved).alias(KEY), "size", *more)
             .where(F.col(KEY).isNotNull()))
 
 

@@ -15,7 +15,9 @@ that takes a large share of the feed costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.functions.records import (
@@ -24,10 +26,13 @@ from registry_lake.functions.json import field, json_type
 from registry_lake.operators.ingest import DOC, FAILURES, REASON, parse_payloads
 from registry_lake.operators.keysets import drop_keys, keep_keys
 from registry_lake.operators.partitioning import spread
-from registry_lake.schema import KEY, RECORD_COLUMNS
+from registry_lake.schema import KEY, LIST_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 
 SAVE_COLUMNS = ["seq", KEY, "payload", "saved_at"]
 
+# Stretches of the feed in which the saves of one key are ordered apart.
+STRETCHES = 1_000
+
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
     """One row per ``seq``: redelivered copies collapse into one save."""
@@ -35,17 +40,17 @@ def distinct_saves(saves: DataFrame) -> DataFrame:
 
 
 def classify_saves(saves: DataFrame, deduplicate: bool = False,
-                   check_types: bool = True) -> DataFrame:
+                   check_types: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Saves with the parsed payload ``_doc``, ``_failures`` and ``reason``.
 
     ``reason`` is null for a valid save, else the first that applies: no_key,
-    malformed, bad_type.
+    malformed, bad_type. ``keep`` names further columns of ``saves`` to carry along.
     """
-    src = distinct_saves(saves) if deduplicate else spread(saves.select(*SAVE_COLUMNS))
-    parsed = parse_payloads(src, "payload", keep=["seq", KEY, "saved_at"],
+    src = distinct_saves(saves) if deduplicate else spread(saves.select(*SAVE_COLUMNS, *keep))
+    parsed = parse_payloads(src, "payload", keep=["seq", KEY, "saved_at", *keep],
                             check_types=check_types)
     reason = F.when(F.col(KEY).isNull(), F.lit("no_key")).otherwise(F.col(REASON))
-    return parsed.select("seq", KEY, "saved_at", DOC, TEXTS, FAILURES, reason.alias(REASON))
+    return parsed.select("seq", KEY, "saved_at", DOC, TEXTS, FAILURES, reason.alias(REASON), *keep)
 
 
 def save_rejects(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:
@@ -58,14 +63,19 @@ def save_rejects(saves: DataFrame, classified: DataFrame | None = None) -> DataF
     return bad.dropDuplicates(["seq"])
 
 
-def winning_saves(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:
-    """Per key with a valid save: the winning ``seq``, its ``saved_at`` and parsed payload."""
+def winning_saves(saves: DataFrame, classified: DataFrame | None = None,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Per key with a valid save: the winning ``seq``, its ``saved_at`` and parsed payload.
+
+    ``keep`` names further columns of ``classified`` to take from the winner.
+    """
     classified = classify_saves(saves) if classified is None else classified
     valid = classified.where(F.col(REASON).isNull())
-    winner = F.max_by(F.struct("seq", "saved_at", DOC, TEXTS), "seq")
+    winner = F.max_by(F.struct("seq", "saved_at", DOC, TEXTS, *keep), "seq")
     return (valid.groupBy(KEY)
             .agg(winner.alias("_w"))
-            .select(KEY, "_w.seq", "_w.saved_at", "_w." + DOC, "_w." + TEXTS))
+            .select(KEY, "_w.seq", "_w.saved_at", "_w." + DOC, "_w." + TEXTS,
+                    *[f"_w.{c}" for c in keep]))
 
 
 def latest_saves(saves: DataFrame, classified: DataFrame | None = None) -> DataFrame:
@@ -102,6 +112,78 @@ def index_change_report(index: DataFrame, saves: DataFrame) -> DataFrame:
                          "seq", F.col("saves").cast("bigint").alias("saves"))
 
 
+def _is_blank(name: str) -> Column:
+    """Whether a record column says nothing: null, an empty list, ``''`` or an empty JSON object."""
+    column = F.col(name)
+    if name in LIST_COLUMNS:
+        empty = F.size(column) == 0
+    elif name == "raw_response":
+        empty = column.rlike(r"^(|[\t\n\r ]*\{[\t\n\r ]*\}[\t\n\r ]*)\z")
+    elif RECORD_SCHEMA[name].dataType.simpleString() == "string":
+        empty = column == ""
+    else:
+        empty = F.lit(False)
+    return column.isNull() | empty
+
+
+def overwrite_losses(index: DataFrame, saves: DataFrame) -> DataFrame:
+    """Stored fields that a batch of saves would blank, with the save that does it.
+
+    A save replaces the whole record, so a partial one drops what it leaves
+    out. One row per id and field where a stored row holds a value and the
+    winning save's record is blank.
+    """
+    fields = RECORD_COLUMNS[1:]
+    won = winning_saves(saves, classify_saves(saves, keep=["source"]), keep=["source"])
+    won = won.select(*record_from_json(F.col(DOC), F.col(KEY)), "seq", "saved_at", "source")
+    after = won.select(KEY, "seq", "saved_at", "source", F.array(*[
+        _is_blank(c) for c in fields]).alias("_blank"))
+    before = keep_keys(index, saves.select(KEY)).groupBy(KEY).agg(
+        F.array(*[F.bool_or(~_is_blank(c)) for c in fields]).alias("_held"))
+    lost = F.filter(F.arrays_zip(F.array(*map(F.lit, fields)).alias("field"), "_held", "_blank"),
+                    lambda f: f["_held"] & f["_blank"])
+    return after.join(before, KEY).select(KEY, F.explode(lost).alias("_lost"), "seq", "saved_at",
+                                          "source") \
+        .select(KEY, F.col("_lost.field").alias("field"), "seq", "saved_at", "source")
+
+
+def upsert_history(index: DataFrame, saves: DataFrame) -> DataFrame:
+    """Every save that replaced a record, with the save it replaced (null: the stored record).
+
+    Valid saves take effect in ``seq`` order. Each is compared with the save
+    before it in its own stretch of the feed; the first of a stretch then meets
+    the last of the key's previous one. So a key with a large share of the feed
+    is never ordered in one task. Saves without a ``seq`` are left out.
+    """
+    low, high = saves.agg(F.min("seq"), F.max("seq")).first()
+    width = ((high or 0) - (low or 0)) / STRETCHES + 1
+    stretch = F.floor((F.col("seq").cast("double") - (low or 0)) / width)
+    save = F.struct("seq", "saved_at", "source")
+    valid = (classify_saves(saves, keep=["source"])
+             .where(F.col(REASON).isNull() & F.col("seq").isNotNull())
+             .select(KEY, "seq", "saved_at", "source").dropDuplicates(["seq"])
+             .select(KEY, stretch.alias("stretch"), save.alias("save")))
+    # A stored record comes before all saves.
+    stored = keep_keys(index.select(KEY), saves.select(KEY)).distinct().select(
+        KEY, F.lit(None).cast("bigint").alias("stretch"),
+        F.lit(None).cast(valid.schema["save"].dataType).alias("save"))
+    within = Window.partitionBy(KEY, "stretch").orderBy("save.seq")
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = valid.unionByName(stored).select(
+        KEY, "stretch", "save", F.lag("save").over(within).alias("before"),
+        (F.row_number().over(within) == 1).alias("first"),
+        F.struct(F.last("save").over(whole).alias("save")).alias("last"))
+    # Firsts of a key share a group; every other save stays with its stretch.
+    across = Window.partitionBy(KEY, "first", F.when(~F.col("first"), F.col("stretch"))) \
+        .orderBy(F.col("save.seq").asc_nulls_first())
+    rows = rows.withColumn("earlier", F.lag("last").over(across)).where(
+        F.col("save").isNotNull() & (~F.col("first") | F.col("earlier").isNotNull()))
+    replaced = F.when(F.col("first"), F.col("earlier.save")).otherwise(F.col("before"))
+    return rows.select(KEY, "save", replaced.alias("replaced")).select(
+        "save.seq", KEY, "save.saved_at", "save.source",
+        *[F.col(f"replaced.{c}").alias(f"replaced_{c}") for c in ("seq", "saved_at", "source")])
+
+
 def conform_saves(saves: DataFrame) -> DataFrame:
     """One typed record row per distinct valid save, with its seq; no deduplication by key."""
     valid = classify_saves(saves, deduplicate=True).where(F.col(REASON).isNull())

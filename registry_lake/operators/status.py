@@ -17,6 +17,7 @@ missing object is never fresh.
 from __future__ import annotations
 
 import datetime as dt
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -287,3 +288,25 @@ def output_freshness_by_prefix(index: DataFrame, inventory: DataFrame, as_of,
         F.count_if(is_fresh).alias("fresh"),
         F.count_if(~is_fresh).alias("stale"),
         F.count_if(F.col("_known").isNull()).alias("orphaned"))
+
+
+def _loose_id(record_id: str) -> Column:
+    """An id without surrounding blanks, in upper case (A-Z only), without leading zeros."""
+    trimmed = F.btrim(F.col(record_id), F.lit(" \t\n\r"))
+    upper = F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+    return F.ltrim(upper, F.lit("0"))
+
+
+def suggest_ids(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """For requested ids without a record, the stored ids they were probably meant to be.
+
+    Ids are alike when they differ by surrounding blanks, letter case or leading
+    zeros only. ``requests`` counts how often the id was asked for as typed.
+    """
+    asked = (requests.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("requested_id"))
+             .agg(F.count(F.lit(1)).alias("requests")))
+    known = keep_keys(index.select(F.col(KEY).alias("requested_id")), asked, "requested_id")
+    asked = asked.join(known, "requested_id", "left_anti") \
+        .withColumn("_loose", _loose_id("requested_id")).where(F.col("_loose") != "")
+    stored = keep_keys(index.select(KEY, _loose_id(KEY).alias("_loose")), asked, "_loose").distinct()
+    return asked.join(stored, "_loose").select("requested_id", KEY, "requests")

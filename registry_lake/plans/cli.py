@@ -12,7 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from registry_lake.plans import jobs, migration, reports
+from registry_lake.plans import bucket, jobs, migration, reports
 from registry_lake.session import configure
 from registry_lake.sources.lake import Lake
 
@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
                          help="upsert into this curated table instead of replacing it")
 
     verify = sub.add_parser("verify", help="check the migration, then delete legacy folders")
-    verify.add_argument("--lake", required=True)
+    verify.add_argument("--lake", help="folder of the lake's tables; without it, the store is read")
     verify.add_argument("--store", help="store root; needed to delete")
     verify.add_argument("--delete", action="store_true", help="delete when both checks pass")
 
@@ -55,8 +55,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job == "migrate" and not (args.lake or args.store):
-        parser.error("migrate needs --lake or --store")
+    if args.job in ("migrate", "verify") and not (args.lake or args.store):
+        parser.error(f"{args.job} needs --lake or --store")
     spark = configure(SparkSession.builder.appName(f"registry-lake-{args.job}").getOrCreate())
     if args.job == "migrate":
         if args.lake:
@@ -72,6 +72,12 @@ def main(argv: list[str] | None = None) -> int:
         result.summary.show(truncate=False)
         print(f"curated table: {result.table_dir}")
         return 0
+    if args.job == "verify" and not args.lake:
+        cleanup = bucket.cleanup_bucket(spark, args.store, dry_run=not args.delete)
+        cleanup.verification.report.show(truncate=False)
+        if not cleanup.verification.passed:
+            cleanup.missing.show(truncate=False)
+        return 0 if cleanup.verification.passed else 1
     if args.job == "verify":
         lake = Lake(spark, args.lake)
         result = migration.verify_and_cleanup(spark, lake.inventory, lake.index, args.store,

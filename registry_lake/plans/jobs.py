@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake.functions.keys import legacy_metadata_key
-from registry_lake.operators import ingest, saves
+from registry_lake.operators import ingest, saves, status
 from registry_lake.operators.ingest import FAILURES
 from registry_lake.operators.keysets import keep_keys
 from registry_lake.plans import migration, sql
@@ -29,18 +29,49 @@ def write_index_copy(spark: SparkSession, lake_dir: str, output_dir: str | None
 
 def upsert_records(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the save feed to the curated table, writing a new table and the rejected saves."""
-    lake = Lake(spark, lake_dir)
     run_dir = migration.new_run_dir(spark, "upsert")
     out = output_dir or f"{run_dir}/curated"
+    _upsert(Lake(spark, lake_dir), run_dir, out)
+    return present_lists(read_index(spark, out))
+
+
+def _upsert(lake: Lake, run_dir: str, out: str) -> DataFrame:
+    """Writes the new table to ``out`` and the rejects to the run folder; the classified saves."""
     # Each save is parsed and checked once; the staged result feeds both outputs.
     staged = f"{run_dir}/classified"
     saves.classify_saves(lake.saves).drop(FAILURES).write.option("compression", "zstd") \
         .parquet(staged)
-    classified = spark.read.parquet(staged)
+    classified = lake.spark.read.parquet(staged)
     saves.save_rejects(lake.saves, classified).write.option("compression", "zstd") \
         .parquet(f"{run_dir}/rejects")
     write_index(saves.upsert_records(lake.index, lake.saves, classified), out)
-    return present_lists(read_index(spark, out))
+    return classified
+
+
+def load_batch(spark: SparkSession, lake_dir: str, root: str | None = None,
+               output_dir: str | None = None) -> DataFrame:
+    """Apply the save feed and store the uploaded PDFs; per id touched, whether it is complete.
+
+    The new curated table goes to ``output_dir``, the rejected saves to the run
+    folder and the PDFs to the store at ``root``. Ids whose saves or uploads
+    were all rejected are listed too. Loading a batch again changes nothing.
+    """
+    lake = Lake(spark, lake_dir)
+    run_dir = migration.new_run_dir(spark, "load")
+    out = output_dir or f"{run_dir}/curated"
+    classified = _upsert(lake, run_dir, out)
+    stored = migration.save_documents(spark, lake.uploads, root or f"{run_dir}/store", run_dir) \
+        .where(F.col("error").isNull()).select(KEY, "upload_id")
+    won = classified.where(F.col(ingest.REASON).isNull()).groupBy(KEY).agg(F.max("seq").alias("seq"))
+    touched = lake.saves.select(KEY).union(lake.uploads.select(KEY)).where(F.col(KEY).isNotNull()) \
+        .distinct()
+    found = status.record_complete(touched.withColumn("request_id", F.col(KEY)),
+                                   read_index(spark, out), lake.inventory)
+    has_document = F.col("has_document") | F.col("upload_id").isNotNull()
+    return (found.withColumnRenamed("request_id", KEY).join(won, KEY, "left")
+            .join(stored, KEY, "left")
+            .select(KEY, "seq", "upload_id", "has_metadata", has_document.alias("has_document"),
+                    (F.col("has_metadata") & has_document).alias("complete")))
 
 
 def metadata_rejects(spark: SparkSession, lake_dir: str, run_dir: str | None = None) -> DataFrame:

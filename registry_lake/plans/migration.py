@@ -37,7 +37,8 @@ def new_run_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{(base or checkpoint_root(spark) + '/runs').rstrip('/')}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Writes a step of a job to a new folder and returns it as read back."""
     df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -49,11 +50,11 @@ def store_tables(spark: SparkSession, root: str, run_dir: str | None = None,
     Both are written to the run folder, so the store is listed and read once.
     """
     run_dir = run_dir or new_run_dir(spark, "store")
-    inventory = _write(store.list_objects(spark, root), f"{run_dir}/listing")
+    inventory = write_table(store.list_objects(spark, root), f"{run_dir}/listing")
     keys = layout.legacy_keys(layout.legacy_folders(inventory, reserved)) \
         .select(F.col("metadata_key").alias("key"))
     found = store.read_objects(inventory.join(keys, "key", "left_semi"), root)
-    bodies = _write(found, f"{run_dir}/metadata")
+    bodies = write_table(found, f"{run_dir}/metadata")
     failed = bodies.where(F.col("error").isNotNull()).select("key", "error").first()
     if failed:
         raise OSError(f"cannot read {failed['key']}: {failed['error']}")
@@ -91,8 +92,8 @@ def copy_documents(spark: SparkSession, inventory: DataFrame, root: str,
     run_dir = run_dir or new_run_dir(spark, "copy")
     if folders is None:
         folders = layout.legacy_folders(inventory, reserved)
-    plan = _write(copy_plan(folders, inventory), f"{run_dir}/copy_plan")
-    return _write(apply_copies(plan, root), f"{run_dir}/copy_status")
+    plan = write_table(copy_plan(folders, inventory), f"{run_dir}/copy_plan")
+    return write_table(apply_copies(plan, root), f"{run_dir}/copy_status")
 
 
 def save_documents(spark: SparkSession, uploads: DataFrame, root: str,
@@ -111,21 +112,21 @@ def save_documents(spark: SparkSession, uploads: DataFrame, root: str,
                 F.col("_w.content").alias("content")))
     plan = winners.select(KEY, "upload_id", document_key(KEY).alias("key"), "content",
                           F.lit("application/pdf").alias("content_type"))
-    plan = _write(plan, f"{run_dir}/save_plan")
+    plan = write_table(plan, f"{run_dir}/save_plan")
     written = store.write_objects(plan.where(F.col("upload_id").isNotNull()), root,
                                   uri_root=uri_root)
     status = (plan.select(KEY, "upload_id", "key").join(written, "key", "left")
               .select(KEY, "key", "upload_id", "size", F.lit("application/pdf").alias("content_type"),
                       "uri", F.coalesce(F.col("error"), F.when(
                           F.col("upload_id").isNull(), F.lit("no upload with content"))).alias("error")))
-    return _write(status, f"{run_dir}/save_status")
+    return write_table(status, f"{run_dir}/save_status")
 
 
 def write_objects(spark: SparkSession, objects: DataFrame, root: str,
                   run_dir: str | None = None) -> DataFrame:
     """Write each (key, content) at the exact key under ``root``; the written status table."""
     run_dir = run_dir or new_run_dir(spark, "write")
-    return _write(store.write_objects(objects, root), f"{run_dir}/write_status")
+    return write_table(store.write_objects(objects, root), f"{run_dir}/write_status")
 
 
 # -- cleanup -----------------------------------------------------------------
@@ -141,10 +142,10 @@ def delete_legacy_objects(spark: SparkSession, inventory: DataFrame, root: str,
     does not stop the others. The counts per folder are written as a table.
     """
     run_dir = run_dir or new_run_dir(spark, "cleanup")
-    plan = _write(layout.cleanup_plan(inventory, reserved), f"{run_dir}/delete_plan")
+    plan = write_table(layout.cleanup_plan(inventory, reserved), f"{run_dir}/delete_plan")
     allowed = plan.where((F.col(KEY) != "") & ~F.col(KEY).contains(".."))
     objects = allowed.where(~F.col("key").endswith("/"))
-    done = _write(store.delete_objects(objects.select("key"), root), f"{run_dir}/delete_status/objects")
+    done = write_table(store.delete_objects(objects.select("key"), root), f"{run_dir}/delete_status/objects")
     # Folders go after the objects, deepest first, one pass per depth: those listed
     # as markers and those that exist only through the objects inside them.
     parts = F.split(F.col("key"), "/")
@@ -155,10 +156,10 @@ def delete_legacy_objects(spark: SparkSession, inventory: DataFrame, root: str,
     depths = sorted((r[0] for r in markers.select("_depth").distinct().collect()), reverse=True)
     for depth in depths:
         level = markers.where(F.col("_depth") == depth).select("key")
-        done = done.unionByName(_write(store.delete_objects(level, root),
+        done = done.unionByName(write_table(store.delete_objects(level, root),
                                        f"{run_dir}/delete_status/markers-{depth}"))
     joined = plan.join(done, "key", "left")
-    return _write(joined.groupBy(KEY).agg(
+    return write_table(joined.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("planned_objects"),
         F.count_if(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted_objects")),
         f"{run_dir}/folder_status")
@@ -186,7 +187,7 @@ def verify_and_cleanup(spark: SparkSession, inventory: DataFrame, index: DataFra
     """
     run_dir = run_dir or new_run_dir(spark, "verify")
     folders = layout.legacy_folders(inventory, reserved)
-    report = _write(verification_report(folders, index, inventory), f"{run_dir}/report")
+    report = write_table(verification_report(folders, index, inventory), f"{run_dir}/report")
     passed = bool(report.select("passed").first()["passed"])
     deleted = None
     if passed and not dry_run:
@@ -197,7 +198,7 @@ def verify_and_cleanup(spark: SparkSession, inventory: DataFrame, index: DataFra
     else:
         count = 0
     result = report.withColumn("deleted_objects", F.lit(int(count)).cast("bigint"))
-    result = _write(result, f"{run_dir}/result")
+    result = write_table(result, f"{run_dir}/result")
     if raise_on_failure and not passed:
         raise VerificationFailed(f"verification failed; report in {run_dir}/result")
     return Verification(result, passed, deleted)
@@ -253,8 +254,8 @@ def migrate_layout(spark: SparkSession, inventory: DataFrame, metadata_files: Da
     folders = layout.legacy_folders(inventory, reserved)
     if limit is not None:
         folders = layout.limit_folders(folders, limit).select(KEY)
-    folders = _write(folders, f"{run_dir}/folders")
-    staged = _write(ingest.ingest_legacy(inventory, metadata_files, reserved, folders=folders),
+    folders = write_table(folders, f"{run_dir}/folders")
+    staged = write_table(ingest.ingest_legacy(inventory, metadata_files, reserved, folders=folders),
                     f"{run_dir}/ingest")
     records = ingest.accepted(staged)
     if not replace and index_dir is not None:
@@ -266,13 +267,13 @@ def migrate_layout(spark: SparkSession, inventory: DataFrame, metadata_files: Da
     else:
         write_index(records, table_dir)
     written = read_index(spark, table_dir)
-    rejects = _write(ingest.rejected(staged), f"{run_dir}/rejects")
+    rejects = write_table(ingest.rejected(staged), f"{run_dir}/rejects")
     copies = None
     if not dry_run and not skip_pdfs:
         if root is None:
             raise ValueError("copying PDFs needs the store root")
         copies = copy_documents(spark, inventory, root, run_dir, folders=folders)
-    summary = _write(migration_summary(folders, staged, copies), f"{run_dir}/summary")
+    summary = write_table(migration_summary(folders, staged, copies), f"{run_dir}/summary")
     preview = preview_records(ingest.accepted(staged))
     return Migration(table_dir, written, rejects, copies, summary, preview)
 
@@ -296,12 +297,12 @@ def resume_migration(spark: SparkSession, inventory: DataFrame, metadata_files:
     run_dir = run_dir or new_run_dir(spark, "resume")
     table_dir = output_dir or f"{run_dir}/curated"
     folders = layout.legacy_folders(inventory, reserved)
-    todo = _write(folders.join(index.select(KEY), KEY, "left_anti"), f"{run_dir}/folders")
-    staged = _write(ingest.ingest_legacy(inventory, metadata_files, reserved, folders=todo),
+    todo = write_table(folders.join(index.select(KEY), KEY, "left_anti"), f"{run_dir}/folders")
+    staged = write_table(ingest.ingest_legacy(inventory, metadata_files, reserved, folders=todo),
                     f"{run_dir}/ingest")
     merged = index.select(*RECORD_COLUMNS).unionByName(ingest.accepted(staged))
     write_index(merged, table_dir)
-    rejects = _write(ingest.rejected(staged), f"{run_dir}/rejects")
+    rejects = write_table(ingest.rejected(staged), f"{run_dir}/rejects")
     copies = None
     if copy_pdfs:
         if root is None:
@@ -310,9 +311,9 @@ def resume_migration(spark: SparkSession, inventory: DataFrame, metadata_files:
         listed = inventory.select(F.col("key").alias("dst"), F.lit(True).alias("_done"))
         pending = (plan.join(listed, "dst", "left").where(F.col("_done").isNull())
                    .select(KEY, "src", "dst", "listed"))
-        pending = _write(pending, f"{run_dir}/copy_plan")
-        copies = _write(apply_copies(pending, root), f"{run_dir}/copy_status")
-    summary = _write(migration_summary(todo, staged, copies), f"{run_dir}/summary")
+        pending = write_table(pending, f"{run_dir}/copy_plan")
+        copies = write_table(apply_copies(pending, root), f"{run_dir}/copy_status")
+    summary = write_table(migration_summary(todo, staged, copies), f"{run_dir}/summary")
     return Migration(table_dir, read_index(spark, table_dir), rejects, copies, summary,
                      preview_records(ingest.accepted(staged)))
 

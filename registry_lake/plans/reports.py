@@ -204,6 +204,12 @@ def object_last_modified(spark: SparkSession, lake_dir: str) -> DataFrame:
     return status.object_last_modified(lake.requests, lake.inventory)
 
 
+def suggest_ids(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stored ids that requested ids without a record were probably meant to be."""
+    lake = Lake(spark, lake_dir)
+    return status.suggest_ids(lake.requests, lake.index)
+
+
 def recent_outputs(spark: SparkSession, lake_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per request: a fresh derived output under the requested prefix."""
     lake = Lake(spark, lake_dir)
@@ -269,6 +275,18 @@ def orphan_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     return reconcile.orphan_documents(_folders(lake), lake.index, lake.inventory)
 
 
+def cleanup_losses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Objects that cleanup would destroy for good, as nothing outside the folders replaces them."""
+    lake = Lake(spark, lake_dir)
+    return reconcile.cleanup_losses(lake.inventory, lake.index)
+
+
+def record_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Fields in which curated records differ from their legacy metadata."""
+    lake = Lake(spark, lake_dir)
+    return reconcile.record_drift(ingest.accepted(_ingested(lake)), lake.index)
+
+
 def orphan_outputs(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Derived outputs whose id has no curated record."""
     lake = Lake(spark, lake_dir)
@@ -363,6 +381,18 @@ def index_change_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     return saves.index_change_report(lake.index, lake.saves)
 
 
+def overwrite_losses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stored fields that the save feed would blank, since a save replaces the whole record."""
+    lake = Lake(spark, lake_dir)
+    return saves.overwrite_losses(lake.index, lake.saves)
+
+
+def upsert_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every replacement of a record across the save feed: who overwrote what."""
+    lake = Lake(spark, lake_dir)
+    return saves.upsert_history(lake.index, lake.saves)
+
+
 def normalize_records(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per save payload: present and unknown fields, busqueda_id and raw_response normalised."""
     return saves.normalize_report(Lake(spark, lake_dir).saves)

@@ -50,6 +50,31 @@ REPORTS_SQL = {
     "cleanup_plan": f"""WITH {FOLDERS}
         SELECT b.key, f.partida_registral, b.size FROM bucket_objects b
         JOIN folders f ON strpos(b.key, '/') > 0 AND split_part(b.key, '/', 1) = f.partida_registral""",
+    "cleanup_losses": f"""WITH {FOLDERS}, {INDEX_IDS}, inside AS (
+          SELECT b.*, f.partida_registral,
+                 CASE b.key WHEN f.partida_registral || '/metadata.json' THEN 'metadata'
+                            WHEN f.partida_registral || '/partida_' || f.partida_registral || '.pdf'
+                            THEN 'document' ELSE 'other' END AS kind
+          FROM bucket_objects b JOIN folders f
+            ON strpos(b.key, '/') > 0 AND split_part(b.key, '/', 1) = f.partida_registral
+          WHERE b.size IS DISTINCT FROM 0)
+        SELECT key, partida_registral, kind, size, last_modified FROM inside i
+        WHERE NOT (kind = 'metadata' AND partida_registral IN (SELECT partida_registral FROM index_ids))
+          AND NOT (kind = 'document' AND EXISTS (
+            SELECT 1 FROM bucket_objects d WHERE d.size = i.size
+              AND d.key = 'documents/partida_' || i.partida_registral || '.pdf'))""",
+    "suggest_ids": r"""WITH alike AS (
+          SELECT id, ltrim(translate(trim(id, E' \t\n\r'), 'abcdefghijklmnopqrstuvwxyz',
+                                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0') AS loose
+          FROM (SELECT partida_registral AS id FROM lookup_requests
+                UNION SELECT partida_registral FROM registry_records) WHERE id IS NOT NULL),
+        asked AS (SELECT partida_registral AS requested_id, count(*) AS requests
+                  FROM lookup_requests GROUP BY ALL),
+        stored AS (SELECT DISTINCT partida_registral FROM registry_records)
+        SELECT requested_id, partida_registral, requests
+        FROM asked JOIN alike a ON a.id = requested_id JOIN alike b ON b.loose = a.loose
+        JOIN stored ON partida_registral = b.id
+        WHERE a.loose <> '' AND requested_id NOT IN (SELECT partida_registral FROM stored)""",
     "prefix_storage_summary": f"""
         SELECT area, count(*) AS objects, CAST(sum(size) AS BIGINT) AS bytes,
                min(last_modified) AS oldest, max(last_modified) AS newest
