@@ -24,7 +24,8 @@ def _parser() -> argparse.ArgumentParser:
     migrate = sub.add_parser("migrate", help="ingest legacy metadata and copy legacy PDFs")
     migrate.add_argument("--lake", help="folder of the lake's tables; without it, the store is read")
     migrate.add_argument("--store", help="store root holding the legacy objects")
-    migrate.add_argument("--output-dir", help="where the curated table is written")
+    migrate.add_argument("--output-dir", help="where the curated table is written (default: under curated/ "
+                         "in the store when it is read whole, else the run folder)")
     migrate.add_argument("--dry-run", action="store_true", help="write the table only")
     migrate.add_argument("--skip-pdfs", action="store_true", help="copy no PDFs")
     migrate.add_argument("--limit", type=int, help="first N folders in listing order")
@@ -64,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
             inventory, metadata_files = lake.inventory, lake.metadata_files
         else:
             inventory, metadata_files = migration.store_tables(spark, args.store)
+            if not (args.output_dir or args.dry_run or args.limit):
+                args.output_dir = bucket.new_table_dir(spark, args.store)
         result = migration.migrate_layout(
             spark, inventory, metadata_files, args.store, args.output_dir,
             replace=args.keep_existing is None, dry_run=args.dry_run, skip_pdfs=args.skip_pdfs,

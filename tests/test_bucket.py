@@ -58,6 +58,6 @@ def test_cleanup_needs_a_curated_table(spark, scratch):
 
 def test_verify_command_fails_when_a_check_fails(spark, scratch):
     _put(scratch, **{"A/metadata.json": b"{}"})
-    bucket.migrate_bucket(spark, scratch)
+    assert cli.main(["migrate", "--store", scratch]) == 0
     assert cli.main(["verify", "--store", scratch, "--delete"]) == 1
     assert _files(scratch) == {"A/metadata.json"}
