@@ -71,7 +71,7 @@ def document_tokens(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def judged_pages(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The verdict on each page's URL and the site rule behind it."""
-    rules = [*SITE_RULES, *map(url_rules.word_rule, url_rules.SPAM_WORDS)]
+    rules = [*SITE_RULES, *url_rules.spam_rules()]
     return url_rules.judge_urls(read_table(spark, lake_dir, "pages"), rules)
 
 

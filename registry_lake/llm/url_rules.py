@@ -48,8 +48,80 @@ def word_rule(word: str, verdict: str = BLOCK) -> UrlRule:
                    (word.lower(),), 0, False)
 
 
-# Words that mark sites of no use as training text.
-SPAM_WORDS = ("casino", "poker", "porn", "xxx", "viagra", "torrent", "warez", "escort")
+# Words of sites without use as training text, in their host or path.
+SPAM_WORDS = {
+    "betting": "casino poker sportsbook",
+    "pharmacy": "viagra cialis levitra kamagra",
+    "adult": "porn porno xxx escort hentai camgirl milf",
+    "advertising": "adserver adclick popunder",
+    "link farms": "backlink",
+    "piracy": "torrent warez keygen",
+}
+
+# Words that tell only in a host: pages of other sites may well be about them.
+SPAM_HOST_WORDS = {
+    "betting": "bet betting bettor bookie bookmaker gamble gambler gambling wager jackpot lotto "
+               "lottery roulette blackjack baccarat bingo slot wette wetten sportwetten lotterie "
+               "apuesta tragamonedas ruleta",
+    "pharmacy": "pill pharmacy pharma drugstore med medication painkiller steroid sildenafil "
+                "tadalafil tramadol xanax valium phentermine apotheke apotheken pille pillen "
+                "pharmacie pilule farmacia pastilla",
+    "adult": "adult sex sexy nude erotic erotica erotik fetish webcam stripper swinger hookup "
+             "nsfw sexe sexo",
+    "advertising": "ad advert advertising advertisement adnetwork adservice banner popup affiliate "
+                   "tracker tracking analytics telemetry clickbait werbung publicite publicidad",
+    "link farms": "spam spammer linkbuilding",
+}
+
+# Hosts with one of these words are about the subject rather than in the trade.
+SERIOUS_WORDS = ("ac edu gov mil anti university college school academy institute library museum "
+                 "journal education learning literacy research science history society")
+
+# Words that sellers write together with the words above, as in one long word.
+TRADE_WORDS = "best buy cheap club discount free live my online shop store top win world"
+
+# Pairs of words of which neither tells anything alone.
+SPAM_PAIRS = {
+    "advertising": ("click link mail pixel user visitor", "track"),
+    "link farms": ("article click content link seo traffic", "farm exchange network wheel"),
+}
+
+
+def plural(word: str) -> str:
+    if re.search("[^aeiou]y$", word):
+        return word[:-1] + "ies"
+    return word + ("es" if re.search("(?:[sxz]|[cs]h)$", word) else "s")
+
+
+def host_rule(*words: str) -> UrlRule:
+    """A rule that blocks hosts with ``words`` next to each other, unless a serious word is there."""
+    serious = "|".join(SERIOUS_WORDS.split())
+    # two letters at the end of a host are a country
+    end = "[.-]" if len(words[-1]) == 2 else "(?:[^a-z0-9]|$)"
+    pattern = (rf"(?i)^(?!(?:[^/]*[^a-z0-9/])?(?:{serious})(?:[^a-z0-9]|$))"
+               rf"(?:[^/]*[^a-z0-9/])?{'[^a-z0-9/]+'.join(words)}{end}")
+    return UrlRule(" ".join(words), BLOCK, pattern, words, 0, False)
+
+
+def spam_rules() -> list[UrlRule]:
+    """Rules against betting, pharmacy, adult, advertising and pirate sites and link farms.
+
+    Each word counts in the singular and the plural, and in a host also when
+    written together with a word of the trade, such as ``onlinebingo``.
+    """
+    def forms(lists: Iterable[str]) -> list[str]:
+        return sorted({form for words in lists for word in words.split()
+                       for form in (word, plural(word))})
+
+    anywhere, in_host = forms(SPAM_WORDS.values()), forms(SPAM_HOST_WORDS.values())
+    trade = TRADE_WORDS.split()
+    joined = {pair for word in anywhere + in_host if len(word) > 2 for more in trade
+              for pair in (more + word, word + more)}
+    pairs = [(first, second) for firsts, seconds in SPAM_PAIRS.values()
+             for first in forms([firsts]) for second in forms([seconds])]
+    joined |= {first + second for first, second in pairs}
+    return [*map(word_rule, anywhere), *map(host_rule, in_host), *map(host_rule, sorted(joined)),
+            *(host_rule(*pair) for pair in pairs)]
 
 
 def host_of(url: Column) -> Column:
