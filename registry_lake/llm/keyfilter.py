@@ -32,8 +32,12 @@ def without_keys(df: DataFrame, key: str, keys: DataFrame, keys_column: str,
 
 
 def _marked(df: DataFrame, key: str, keys: DataFrame, keys_column: str, bits: int) -> DataFrame:
+    types = df.schema[key].dataType, keys.schema[keys_column].dataType
+
     def slot(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(bits)) + 1
+        # hashes differ between types, so both sides take the type in which they are compared
+        value = F.coalesce(F.col(column), *[F.lit(None).cast(t) for t in types])
+        return F.pmod(F.xxhash64(value), F.lit(bits)) + 1
 
     bitmaps = (keys.select(slot(keys_column).alias("_slot"))
                .groupBy(F.bitmap_bucket_number("_slot").alias("_bucket"))

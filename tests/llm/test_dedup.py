@@ -68,6 +68,14 @@ def test_near_copies_of_odd_rows(odd_docs, no_docs):
     assert {r.doc_id for r in kept.collect()} == {None} | {g for i, (_, g) in want.items() if g == i}
 
 
+def test_near_copies_go_whatever_the_type_of_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[i:i + 50])) for i in range(3)] + [(9, "else")]
+    for kind in ("int", "long"):
+        docs = spark.createDataFrame(rows, f"doc_id {kind}, text string")
+        assert {r.doc_id for r in ngram_join.without_near_copies(docs).collect()} == {0, 9}
+
+
 def normal(text):
     return re.sub(r"[\x20\x09-\x0D]+", " ", text or "")
 
