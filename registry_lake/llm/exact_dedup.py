@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.llm.keyfilter import may_match, without_keys
+from registry_lake.llm.rowkeys import with_row_key
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.textcols import single_spaced
 
@@ -62,14 +63,9 @@ def _in_groups(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of every group of equal texts."""
-    found = exact_dedup(docs, id_col, text_col).where("not kept")
+    """``docs`` with one row of every group of equal texts; rows with a null id stay."""
+    rows, key = with_row_key(docs, id_col, text_col)
+    found = exact_dedup(rows.where(F.col(id_col).isNotNull()), key, text_col)
     dropped = Scratch(docs.sparkSession, "copies").keep(
-        found.select(F.col(id_col).alias("_id"), F.expr(f"{id_col} = keep_id").alias("_repeated"))
-        .distinct(), "dropped")
-    once = without_keys(docs, id_col, dropped, "_id")
-    again = dropped.where("_repeated")
-    repeated = may_match(docs, id_col, again, "_id") \
-        .join(again, F.col(id_col) == F.col("_id"), "left_semi")
-    repeated = repeated.withColumn("_text", single_spaced(F.col(text_col)))
-    return once.unionByName(repeated.dropDuplicates([id_col, "_text"]).drop("_text"))
+        found.where("not kept").select(F.col(key).alias("_id")), "dropped")
+    return without_keys(rows, key, dropped, "_id").select(*docs.columns)

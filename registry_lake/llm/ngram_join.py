@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.llm.components import connected_components
 from registry_lake.llm.keyfilter import may_match, without_keys
+from registry_lake.llm.rowkeys import with_row_key
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.shingles import shingle_sets
 
@@ -81,12 +82,12 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of every group of linked documents; null ids stay."""
-    found = ngram_join(docs, id_col, text_col)
+    """``docs`` with the row of the smallest id of every group of linked texts; null ids stay."""
+    rows, key = with_row_key(docs, id_col, text_col)
+    found = ngram_join(rows.where(F.col(id_col).isNotNull()), key, text_col)
     others = Scratch(docs.sparkSession, "near-copies").keep(
-        found.where(f"{id_col} != component_id").select(F.col(id_col).alias("_id")).distinct(),
-        "others")
-    return without_keys(docs, id_col, others, "_id")
+        found.where(f"{key} != component_id").select(F.col(key).alias("_id")), "others")
+    return without_keys(rows, key, others, "_id").select(*docs.columns)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

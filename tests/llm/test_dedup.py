@@ -100,6 +100,18 @@ def test_copies(small_docs, odd_docs, no_docs):
     assert exact_dedup.exact_dedup(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    rows = [(3, long), (5, long), (5, "other"), (5, "other"), (5, None), (None, long), (None, "other")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    want = {(3, long), (5, "other"), (5, None), (None, long), (None, "other")}
+    left = [tuple(r) for r in exact_dedup.without_copies(docs).collect()]
+    assert len(left) == len(want) and set(left) == want
+    near = docs.union(spark.createDataFrame([(5, long + " end")], docs.schema))
+    left = [tuple(r) for r in ngram_join.without_near_copies(near).collect()]
+    assert len(left) == len(want) and set(left) == want
+
+
 def without_lines(texts, least):
     key = lambda line: lower(line.strip(SPACES))
     docs = defaultdict(set)
