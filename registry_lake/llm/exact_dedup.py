@@ -27,22 +27,24 @@ def outline(text) -> list:
 
 
 def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: id, keep_id, group_size (long), kept, length, start.
+    """Per row of ``docs``: id, keep_id, group_size (long), kept, length, start, digest.
 
     Of equal texts the row with the smallest id stays (``kept``), and
     ``keep_id`` names it. A null text is an empty one. Of rows equal in id and
     text one stays. A row with a null id is compared with nothing and stays.
-    Other columns are ignored.
+    ``digest`` is null where id, length and start tell the text. Other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "exact-dedup")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    outlines = scratch.keep(rows.select("id", *outline(F.col("text"))), "outlines")
+    digest = F.sha2(single_spaced(F.col("text")), 256)
+    outlines = scratch.keep(rows.select("id", *outline(F.col("text")), F.when(
+        F.col("id").isNull(), digest).alias("digest")), "outlines")
     left = _in_groups(outlines.where("id is not null"), "length")
     left = scratch.keep(_in_groups(left, "length", "start").select("id").distinct(), "left")
 
     full = may_match(rows, "id", left, "id").join(left, "id", "left_semi")
     full = scratch.keep(full.select(
-        "id", *outline(F.col("text")), F.sha2(single_spaced(F.col("text")), 256).alias("digest"))
+        "id", *outline(F.col("text")), digest.alias("digest"))
         .groupBy("id", "length", "start", "digest").agg(F.count(F.lit(1)).alias("rows")), "full")
     groups = full.groupBy("digest").agg(F.min("id").alias("keep_id"),
                                         F.sum("rows").alias("group_size"))
@@ -52,8 +54,8 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return compared.select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         ((F.col("id") == F.col("keep_id")) & (F.col("row") == 1)).alias("kept"),
-        "length", "start").union(alone.select(
-            "id", "id", F.lit(1).cast("long"), F.lit(True), "length", "start"))
+        "length", "start", "digest").union(alone.select(
+            "id", "id", F.lit(1).cast("long"), F.lit(True), "length", "start", "digest"))
 
 
 def _in_groups(rows: DataFrame, *keys: str) -> DataFrame:

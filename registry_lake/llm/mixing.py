@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registry_lake.llm.rowkeys import with_row_key
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.textcols import word_count
 from registry_lake.operators.layout import rank_in_order
@@ -115,17 +116,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
 
 
 def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats: float = 2.0,
-          id_col: str = "doc_id", **columns: str) -> DataFrame:
+          id_col: str = "doc_id", text_col: str = "text", **columns: str) -> DataFrame:
     """``docs`` as the mix takes them: some rows repeated, some left out.
 
-    Rows that repeat an id are taken equally often; rows with a null id are left out.
+    Rows that repeat an id or have none are documents of their own.
     """
-    mix = mix_sources(docs, weights, share, max_repeats, id_col, **columns)
+    rows, key = with_row_key(docs, id_col, text_col)
+    mix = mix_sources(rows, weights, share, max_repeats, key, text_col, **columns)
     taken = Scratch(docs.sparkSession, "mix").keep(
-        mix.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
-        .where("_copies > 0"), "taken")
+        mix.where("copies > 0").select(F.col(key).alias("_id"), F.col("copies").alias("_copies")),
+        "taken")
     # Shuffled at every size: the ids grow with the documents.
-    return docs.join(taken.hint("merge"), docs[id_col] == taken["_id"]) \
+    return rows.join(taken.hint("merge"), rows[key] == taken["_id"]) \
         .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(*docs.columns)
 
 

@@ -45,12 +45,18 @@ def similar_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def copied_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Which documents have equal texts, which one stays, and the digest of each text."""
-    docs = documents(spark, lake_dir)
+    return with_digests(documents(spark, lake_dir))
+
+
+def with_digests(docs: DataFrame) -> DataFrame:
+    """The copies among ``docs`` with the digest of each text; null ids are kept."""
     digests = docs.select("doc_id", *exact_dedup.outline(F.col("text")), F.sha2(
         single_spaced(F.col("text")), 256).alias("text_sha256")).distinct()
     found = exact_dedup.exact_dedup(docs)
-    return found.join(digests, ["doc_id", "length", "start"]).select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    same = F.expr("f.doc_id <=> d.doc_id and f.length = d.length and f.start = d.start "
+                  "and coalesce(f.digest, d.text_sha256) = d.text_sha256")
+    return found.alias("f").join(digests.alias("d"), same).select(
+        "f.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def document_quality(spark: SparkSession, lake_dir: str) -> DataFrame:

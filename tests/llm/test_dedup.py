@@ -145,6 +145,15 @@ def test_first_line_can_stay_and_crossing_keys_are_counted(spark):
     assert line_dedup.shared_lines(docs.where("false")).count() == 0
 
 
+def test_digests_of_texts_without_an_id_or_with_a_shared_one(spark):
+    from registry_lake.llm.queries import with_digests
+    start = "x" * 300
+    rows = [(None, start + "a"), (None, start + "b"), (5, start + "a"), (5, start + "b"), (6, "c")]
+    found = with_digests(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text_sha256) for r in found) == sorted(
+        (i or 0, hashlib.sha256(text.encode()).hexdigest()) for i, text in rows)
+
+
 def test_digest_of_copies(spark, data_dir):
     from registry_lake.llm.queries import copied_documents, documents
     lake = f"{data_dir}/sf0.001"

@@ -80,6 +80,13 @@ def test_mix_meets_targets(spark, data_dir, odd_docs, no_docs):
         taken.collect()
 
 
+def test_documents_without_an_id_are_mixed_in(spark):
+    rows = [(None, "a b"), (None, "a b"), (None, "c"), (4, "d"), (4, "e f g")]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    taken = mixing.mixed(docs, mixing.cycling_weights(docs, (1.0,)), share=2.0).collect()
+    assert sorted(r.text for r in taken) == sorted(2 * [text for _, text in rows])
+
+
 def test_tree_of_groups_meets_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP", 20)
     monkeypatch.setattr(mixing, "FAN_IN", 3)
