@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake.llm import bpe, exact_dedup, line_dedup, mixing, quality, secrets, url_rules
+from registry_lake.llm import (bpe, divergence, exact_dedup, filter_audit, license_notices, line_dedup,
+                               mixing, quality, secrets, url_rules)
 from registry_lake.llm.ngram_join import ngram_join
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.textcols import single_spaced
@@ -29,6 +30,12 @@ SITE_RULES = (
     url_rules.site_rule("org/fr/", url_rules.ALLOW),
 )
 
+LICENSE_PHRASES = (
+    license_notices.Notice("mit", "under the mit license", exact=True),
+    license_notices.Notice("apache-2", "apache license version 2", exact=True),
+    license_notices.Notice("cc-by-nc", "cc by nc", exact=True),
+)
+
 
 def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -116,3 +123,38 @@ def mixed_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
     mix = mixing.mix_sources(docs, mixing.cycling_weights(docs, MIX_WEIGHTS), MIX_SHARE, MIX_REPEATS)
     return mix.select("doc_id", "size", "source_size", "target",
                       (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def diverging_sources(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms typical of each."""
+    return divergence.source_divergence(documents(spark, lake_dir))
+
+
+def document_licenses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The licences each document names, with the places of three fixed phrases.
+
+    ``score`` is 1 for an exact notice, less by the share of differing
+    characters in the closest one, and 0 without any.
+    """
+    found = license_notices.find_notices(
+        documents(spark, lake_dir), [*LICENSE_PHRASES, *license_notices.NOTICES])
+    base = F.filter("spans", lambda s: s["notice"].isin([p.words for p in LICENSE_PHRASES]))
+
+    def labels(spans):
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    likeness = F.transform("spans", lambda s: 1 - s["errors"] / F.length(s["notice"]))
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        labels(F.col("base")).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"))
+
+
+def interacting_filters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order: A short, B repetitive,
+    C full of capitals, D with symbols, E copied from a document with a smaller id."""
+    cells = filter_audit.failure_cells(documents(spark, lake_dir), read_table(spark, lake_dir, "labels"),
+                                       filter_audit.text_failures())
+    return filter_audit.filter_interactions(cells, "ABCDE")
