@@ -19,26 +19,27 @@ each time with the terms on its side.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.llm.scratch import Scratch
-from registry_lake.llm.textcols import ascii_lower
+from registry_lake.llm.shingles import text_buffer
 
 # Shares are in billionths.
 SCALE = 1_000_000_000
 
-# Terms are of lower-case letters and all characters beyond ASCII.
-TERM = re.compile(r"[^\x00-\x60\x7B-\x7F]+")
+# Bytes of terms: letters in lower case and all beyond ASCII. Others become blanks.
+_TERM_BYTES = np.full(256, 0x20, np.uint8)
+_TERM_BYTES[65:91] = _TERM_BYTES[97:123] = range(97, 123)
+_TERM_BYTES[128:] = range(128, 256)
 
-# Terms counted in a task before their counts are handed on.
-HELD = 500_000
+# Bytes of text whose terms are counted together.
+POOL = 1 << 25
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10,
@@ -73,9 +74,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10,
 
 def _common_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """(lang, term, total, counts): occurrences by source of terms with enough documents."""
-    found = docs.withColumn("text", ascii_lower(F.col("text"))).mapInArrow(
+    found = docs.mapInArrow(
         _count_terms, "lang string, source string, term string, n long, docs long")
-    found = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    found = found.where("term != ''").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     return found.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.sum("n").alias("total"),
         F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts")) \
@@ -83,26 +84,38 @@ def _common_terms(docs: DataFrame, min_docs: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term by source, summed up to ``HELD`` terms at a time."""
-    counts = defaultdict(lambda: (Counter(), Counter()))
+    """Occurrences and documents of each term by source, for ``POOL`` bytes at a time."""
+    held, size = [], 0
     for batch in batches:
-        for lang, source, text in zip(*[column.to_pylist() for column in batch.columns]):
-            n, docs = counts[lang, source]
-            terms = TERM.findall(text)
-            n.update(terms)
-            docs.update(set(terms))
-        if sum(len(n) for n, _ in counts.values()) > HELD:
-            yield from _counted(counts)
-            counts.clear()
-    yield from _counted(counts)
-
-
-def _counted(counts: dict) -> Iterator[pa.RecordBatch]:
-    for (lang, source), (n, docs) in counts.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.repeat(lang, len(n)), pa.repeat(source, len(n)), pa.array(n.keys(), pa.string()),
-             pa.array(n.values(), pa.int64()), pa.array([docs[t] for t in n], pa.int64())],
-            ["lang", "source", "term", "n", "docs"])
+        held.append(batch)
+        size += batch["text"].nbytes
+        if size >= POOL:
+            yield from _counted(pa.Table.from_batches(held))
+            held, size = [], 0
+    if held:
+        yield from _counted(pa.Table.from_batches(held))
+
+
+def _counted(docs: pa.Table) -> Iterator[pa.RecordBatch]:
+    data, offsets = text_buffer(docs["text"])
+    texts = pa.Array.from_buffers(pa.string(), len(docs), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_TERM_BYTES[data])])
+    words = pc.ascii_split_whitespace(texts)
+    terms = words.flatten().dictionary_encode()
+    term, width = terms.indices.to_numpy().astype(np.int64), max(1, len(terms.dictionary))
+    doc = np.repeat(np.arange(len(docs)), words.value_lengths().to_numpy())
+
+    langs, sources = (docs[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    found, n = np.unique(group[doc] * width + term, return_counts=True)
+    once = np.unique(doc * width + term)
+    _, in_docs = np.unique(group[once // width] * width + once % width, return_counts=True)
+    group = found // width
+    yield pa.RecordBatch.from_arrays(
+        [langs.dictionary.take(pa.array(group // len(sources.dictionary))),
+         sources.dictionary.take(pa.array(group % len(sources.dictionary))),
+         terms.dictionary.take(pa.array(found % width)), pa.array(n, pa.int64()),
+         pa.array(in_docs, pa.int64())], ["lang", "source", "term", "n", "docs"])
 
 
 def _source_sizes(docs: DataFrame, terms: DataFrame, counts: DataFrame) -> DataFrame:
