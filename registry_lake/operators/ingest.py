@@ -6,9 +6,9 @@ one strict JSON object, and passes the type rules of
 reason: ``unreadable``, ``malformed`` or ``bad_type``; a legacy folder without
 a metadata file is ``missing``.
 
-Parsing is one variant parse per payload, JVM-side. Each stage below is a
-separate projection so that the parse is computed once and reused by the type
-checks and the record builder.
+Payloads are parsed on the JVM: once as a variant, and once for the exact text
+of the values that a variant would alter. Each stage below is a separate
+projection so that both are reused by the type checks and the record builder.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def parse_payloads(df: DataFrame, payload: str, binary: bool = False,
     keep_last_of_repeated_keys(df.sparkSession)
     if binary:
         text = F.col(payload).cast("string")
-        staged = df.select(*keep, F.is_valid_utf8(text).alias("_readable"), text.alias("_text"))
+        valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+        staged = df.select(*keep, valid.alias("_readable"), text.alias("_text"))
         readable = F.col("_readable")
     else:
         staged = df.select(*keep, F.col(payload).alias("_text"))
@@ -102,7 +103,8 @@ def ingest_legacy(inventory: DataFrame, metadata_files: DataFrame,
     """One row per legacy folder: the record columns, ``reason`` and ``_failures``.
 
     ``reason`` is null when the folder's metadata became a record, else the
-    first that applies: missing, unreadable, malformed, bad_type. The record's
+    first that applies: missing, unreadable, malformed, bad_type. A null body,
+    of a file that is there but could not be fetched, is unreadable. The record's
     key is the folder name, whatever the payload holds. Payloads are parsed
     where they are read and only the typed result is shuffled to meet the
     folder list. With ``folders``, only their metadata is parsed.

@@ -1,51 +1,102 @@
 """Keeping or dropping the rows of a large table whose key is in a set of keys.
 
-A batch of saves touches a small set of record ids compared with the curated
-table. The set is counted first; when it holds at most ``MAX_BROADCAST_KEYS``
-ids it is broadcast, so the large table is filtered where it is read and never
-shuffled. A larger set falls back to the shuffle join on the key.
-
-Counting can use a cheaper ``bound``: any frame whose distinct keys include
-those of ``keys`` (such as the raw keys of a save batch, before its payloads
-are parsed), so that the check never recomputes the work that produced ``keys``.
+The keys set bits in a bitmap, which is broadcast. Rows whose bit is clear
+cannot match and are settled where the table is read. Only the others, those
+that match and a few that pass by chance, are shuffled to compare their keys.
+So the plan is the same for a batch of ten saves and of a billion.
+
+The bitmap has 16 bits for each key, one megabyte at least and 128 at most.
+Beyond some 60 million keys more rows pass by chance; the comparison sorts
+them out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.schema import KEY
 
-# About 100 bytes per id in a broadcast hash relation: some 200 MB at the bound.
-MAX_BROADCAST_KEYS = 2_000_000
+LEAST_BITS = 1 << 23
+MOST_BITS = 1 << 30
+BITS_PER_KEY = 16
+
 
+def bits_for(keys: int) -> int:
+    """The size of a bitmap for so many keys, a power of two."""
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (keys * BITS_PER_KEY).bit_length()))
 
-def _distinct(keys: DataFrame, key: str) -> DataFrame:
-    return keys.select(F.col(key).alias("_set_key")).where(F.col("_set_key").isNotNull()) \
-        .distinct()
 
+def may_match(df: DataFrame, keys: DataFrame, key: str = KEY, keys_column: str | None = None,
+              measured: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be in ``keys``; rows with a null key go.
 
-def _side(keys: DataFrame, key: str, bound: DataFrame | None,
-          measured: int | None) -> DataFrame:
-    distinct = _distinct(keys, key)
-    if measured is None:
-        measured = _distinct(keys if bound is None else bound, key).count()
-    return F.broadcast(distinct) if measured <= MAX_BROADCAST_KEYS else distinct
+    The parameters are those of :func:`keep_keys`.
+    """
+    marked, may = _marked(df, keys, key, keys_column or key, measured)
+    return marked.where(F.col(may)).drop(may)
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, key: str = KEY,
-              bound: DataFrame | None = None, measured: int | None = None) -> DataFrame:
+def keep_keys(df: DataFrame, keys: DataFrame, key: str = KEY, keys_column: str | None = None,
+              measured: int | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys``.
 
-    ``measured`` may give an already known bound on the number of distinct keys.
+    ``keys_column`` names the column of ``keys`` when it is not ``key``.
+    ``measured`` may give an already known bound on the number of distinct
+    keys, which are counted else.
     """
-    side = _side(keys, key, bound, measured)
-    return df.join(side, df[key] == side["_set_key"], "left_semi")
+    column = keys_column or key
+    rows, found = may_match(df, keys, key, column, measured), _distinct(keys, column)
+    return rows.join(found, rows[key] == found["_set_key"], "left_semi")
 
 
-def drop_keys(df: DataFrame, keys: DataFrame, key: str = KEY,
+def drop_keys(df: DataFrame, keys: DataFrame, key: str = KEY, keys_column: str | None = None,
               bound: DataFrame | None = None, measured: int | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is not in ``keys`` (null keys are kept)."""
-    side = _side(keys, key, bound, measured)
-    return df.join(side, df[key] == side["_set_key"], "left_anti")
+    """Rows of ``df`` whose ``key`` is not in ``keys`` (null keys are kept).
+
+    ``bound`` may be any frame whose keys include those of ``keys`` and are
+    cheaper to read, such as the raw keys of a save batch before its payloads
+    are parsed. ``df`` is read once for the rows that stay where they are, and
+    once for those to compare.
+    """
+    column = keys_column or key
+    marked, may = _marked(df, keys if bound is None else bound, key, column, measured)
+    rest, found = marked.where(F.col(may)), _distinct(keys, column)
+    rest = rest.join(found, rest[key] == found["_set_key"], "left_anti")
+    return marked.where(~F.col(may)).unionByName(rest).drop(may)
+
+
+def _distinct(keys: DataFrame, column: str) -> DataFrame:
+    return keys.select(F.col(column).alias("_set_key")).where(F.col("_set_key").isNotNull()).distinct()
+
+
+def _unused(name: str, df: DataFrame) -> str:
+    """``name``, with more underscores where ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
+def _marked(df: DataFrame, keys: DataFrame, key: str, keys_column: str,
+            measured: int | None) -> tuple[DataFrame, str]:
+    """``df`` and the name of a new column: whether the row's key may match."""
+    bits = bits_for(keys.count() if measured is None else measured)
+    types = df.schema[key].dataType, keys.schema[keys_column].dataType
+    slot, bucket, bitmap, may = (_unused(name, df) for name in ("_slot", "_bucket", "_bitmap", "_may"))
+
+    def slot_of(value: Column) -> Column:
+        # hashes differ between types, so both sides take the type in which they are compared
+        value = F.coalesce(value, *[F.lit(None).cast(t) for t in types])
+        return F.pmod(F.xxhash64(value), F.lit(bits)) + 1
+
+    bitmaps = keys.where(F.col(keys_column).isNotNull()).select(slot_of(F.col(keys_column)).alias(slot)) \
+        .groupBy(F.bitmap_bucket_number(slot).alias(bucket)) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias(bitmap))
+    position = F.bitmap_bit_position(slot)
+    byte = F.substring(bitmap, (position / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
+    joined = df.withColumn(slot, slot_of(F.col(key))).join(
+        F.broadcast(bitmaps), F.bitmap_bucket_number(slot) == F.col(bucket), "left")
+    return joined.withColumn(may, F.col(key).isNotNull() & F.coalesce(is_set, F.lit(False))) \
+        .drop(slot, bucket, bitmap), may

@@ -69,20 +69,29 @@ def _object_entries(value, path: str):
 def field_type_census(metadata_files: DataFrame) -> DataFrame:
     """Keys and JSON value types at top level and inside every entry, card and leaf.
 
-    Counts all occurrences and the distinct bodies holding at least one. Rows
-    are pre-aggregated per body inside each task before the shuffle.
+    Counts all occurrences and the bodies holding at least one. Each body, one
+    row of ``metadata_files``, is summed up in itself, so that the shuffle moves
+    a row per kind of field and task, however many files there are.
     """
-    parsed = parse_payloads(spread(metadata_files.select("key", "body")), "body", binary=True,
-                            keep=["key"], check_types=False).where(F.col(DOC).isNotNull())
+    parsed = parse_payloads(spread(metadata_files.select("body")), "body", binary=True,
+                            keep=[], check_types=False).where(F.col(DOC).isNotNull())
     parts = [_object_entries(F.col(DOC), "$")]
     for name in LIST_COLUMNS:
         elements = F.try_variant_get(F.col(DOC), "$." + name, "array<variant>")
         objects = F.filter(F.coalesce(elements, F.array().cast("array<variant>")),
                            lambda e: json_type(e) == "object")
         parts.append(F.flatten(F.transform(objects, lambda e: _object_entries(e, f"$.{name}[*]"))))
-    rows = parsed.select("key", F.inline(F.concat(*parts)))
-    return rows.groupBy("path", "field", "json_type").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("key").alias("records"))
+
+    def marked(entries):
+        # In sorted order, an entry unlike the one before it is the body's first of its kind.
+        return F.transform(entries, lambda e, i: F.struct(e["path"].alias("path"), e["field"].alias(
+            "field"), e["json_type"].alias("json_type"), F.when(
+                (i > 0) & (e == F.get(entries, i - 1)), 0).otherwise(1).alias("first")))
+
+    # Bound to a variable, the entries are built once, not once per entry.
+    entries = F.transform(F.array(F.sort_array(F.concat(*parts))), marked)
+    return parsed.select(F.inline(F.flatten(entries))).groupBy("path", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("records"))
 
 
 def _first_with_pages(items: str):

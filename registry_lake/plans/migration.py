@@ -44,21 +44,25 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def store_tables(spark: SparkSession, root: str, run_dir: str | None = None,
-                 reserved=RESERVED_PREFIXES) -> tuple[DataFrame, DataFrame]:
-    """The listing of the store at ``root`` and the bodies of its legacy metadata files.
-
-    Both are written to the run folder, so the store is listed and read once.
+                 reserved=RESERVED_PREFIXES, inventory: DataFrame | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
+    """The listing of the store at ``root`` and its legacy metadata files (key, body, error).
+
+    Both are written to the run folder, so the store is listed and read once. A
+    file that cannot be read has a null body and tells the ``error``; the
+    others are read all the same. ``inventory``, a listing made elsewhere,
+    saves listing the store.
     """
     run_dir = run_dir or new_run_dir(spark, "store")
-    inventory = write_table(store.list_objects(spark, root), f"{run_dir}/listing")
+    if inventory is None:
+        inventory = store.list_objects(spark, root)
+    inventory = write_table(inventory.select("key", "size", "last_modified"), f"{run_dir}/listing")
     keys = layout.legacy_keys(layout.legacy_folders(inventory, reserved)) \
         .select(F.col("metadata_key").alias("key"))
     found = store.read_objects(inventory.join(keys, "key", "left_semi"), root)
     bodies = write_table(found, f"{run_dir}/metadata")
-    failed = bodies.where(F.col("error").isNotNull()).select("key", "error").first()
-    if failed:
-        raise OSError(f"cannot read {failed['key']}: {failed['error']}")
-    return inventory, bodies.where("found").select("key", F.col("content").alias("body"))
+    return inventory, bodies.where(F.col("found") | F.col("error").isNotNull()).select(
+        "key", F.col("content").alias("body"), "error")
 
 
 # -- documents ---------------------------------------------------------------
@@ -101,24 +105,33 @@ def save_documents(spark: SparkSession, uploads: DataFrame, root: str,
     """Store each id's latest non-empty upload at its document key as ``application/pdf``.
 
     The winner per id is the upload with the largest upload_id among those with
-    content. Ids whose uploads all lack content report an error.
+    content. Ids whose uploads all lack content report an error, and so do
+    uploads without an id.
     """
     run_dir = run_dir or new_run_dir(spark, "documents")
-    has = F.col("content").isNotNull()
-    winners = (uploads.groupBy(KEY).agg(
-        F.max_by(F.when(has, F.struct("upload_id", "content")), F.when(has, F.col("upload_id")))
-        .alias("_w"))
-        .select(KEY, F.col("_w.upload_id").alias("upload_id"),
-                F.col("_w.content").alias("content")))
-    plan = winners.select(KEY, "upload_id", document_key(KEY).alias("key"), "content",
-                          F.lit("application/pdf").alias("content_type"))
-    plan = write_table(plan, f"{run_dir}/save_plan")
-    written = store.write_objects(plan.where(F.col("upload_id").isNotNull()), root,
-                                  uri_root=uri_root)
-    status = (plan.select(KEY, "upload_id", "key").join(written, "key", "left")
-              .select(KEY, "key", "upload_id", "size", F.lit("application/pdf").alias("content_type"),
-                      "uri", F.coalesce(F.col("error"), F.when(
-                          F.col("upload_id").isNull(), F.lit("no upload with content"))).alias("error")))
+    # An upload is told by its id and bytes, so that repeated upload ids do no harm.
+    upload = F.when(F.col("content").isNotNull(), F.struct(
+        F.col("upload_id"), F.xxhash64("content").alias("digest"), F.col(KEY).alias("id")))
+    outline = write_table(uploads.select(KEY, upload.alias("upload")), f"{run_dir}/uploads")
+    winners = outline.groupBy(KEY).agg(F.max("upload").alias("upload"))
+    plan = write_table(winners.select(KEY, "upload", document_key(KEY).alias("key")),
+                       f"{run_dir}/save_plan")
+    losers = write_table(outline.where(F.col("upload").isNotNull()).join(
+        plan.select("upload"), "upload", "left_anti").distinct(), f"{run_dir}/superseded")
+
+    # Bytes go from where they are read straight to the store, but for those that may be superseded.
+    latest = drop_keys(uploads.select(KEY, "content", upload.alias("upload"))
+                       .where(F.col("content").isNotNull() & F.col(KEY).isNotNull()), losers, "upload")
+    objects = latest.select(document_key(KEY).alias("key"), "content",
+                            F.lit("application/pdf").alias("content_type"))
+    written = write_table(store.write_objects(objects, root, uri_root=uri_root),
+                          f"{run_dir}/written").dropDuplicates(["key"])
+    upload_id = F.col("upload.upload_id")
+    status = plan.join(written.drop("content_type"), "key", "left").select(
+        KEY, "key", upload_id.alias("upload_id"), "size", F.lit("application/pdf").alias("content_type"),
+        "uri", F.when(F.col(KEY).isNull(), F.lit("no record id"))
+        .when(F.col("upload").isNull(), F.lit("no upload with content"))
+        .otherwise(F.col("error")).alias("error"))
     return write_table(status, f"{run_dir}/save_status")
 
 

@@ -29,17 +29,16 @@ def index_keys(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(KEY).distinct()
 
 
-def write_index(records: DataFrame, path: str, sort_within: bool = True) -> str:
+def write_index(records: DataFrame, path: str) -> str:
     """Write records as the curated table (ZSTD Parquet) into a new directory.
 
-    Refuses a directory that already holds files. Rows are sorted by key within
-    each file so that key lookups skip row groups by their min/max statistics.
-    Parent folders are created as needed.
+    Refuses a directory that already holds files. Every file holds one range of
+    keys, in order, so the statistics of files and row groups lead a lookup of
+    one key to the file, or the two, that can hold it. Parent folders are
+    created as needed.
     """
-    out = records.select(*RECORD_COLUMNS)
-    if sort_within:
-        out = out.sortWithinPartitions(KEY)
-    out.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    records.select(*RECORD_COLUMNS).repartitionByRange(KEY).sortWithinPartitions(KEY) \
+        .write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return path
 
 

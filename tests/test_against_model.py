@@ -5,7 +5,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from registry_lake.plans import reports
+from registry_lake.plans import jobs, reports
+from registry_lake.sources import store
 from tests import model
 
 LAKES = ["sf0.01", "odd"]
@@ -48,6 +49,25 @@ def test_records_and_rejects(spark, lake):
     assert len(records) + len(rejects) == len(expected)
 
 
+def test_validate_records(spark, lake):
+    path, expected, _ = lake
+    found = [tuple(r) for r in reports.validate_records(spark, path).collect()]
+    assert len(found) == len(expected)
+    assert set(found) == {(k, v[0] is None, v[0]) for k, v in expected.items()}
+
+
+def test_dry_run_writes_the_table_and_leaves_the_store_alone(spark, lake, scratch, monkeypatch):
+    path, expected, _ = lake
+    for name in ("copy_objects", "write_objects", "delete_objects"):
+        monkeypatch.setattr(store, name, None)
+    for _ in range(2):  # the second run replaces the table of the first
+        rows = jobs.migrate_layout_dry_run(spark, path, f"{scratch}/new/table").collect()
+    clean = {k: v[1] for k, v in expected.items() if v[0] is None}
+    assert len(rows) == len(clean)
+    assert all(_same_record(r.asDict(), clean[r.partida_registral]) for r in rows)
+    assert spark.read.parquet(f"{scratch}/new/table").count() == len(clean)
+
+
 def test_diagnose_columns(spark, lake):
     path, expected, _ = lake
     got = sorted(tuple(r) for r in reports.diagnose_columns(spark, path).collect())

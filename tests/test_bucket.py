@@ -7,7 +7,10 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from registry_lake.plans import bucket, cli
+from registry_lake.sources import store
 
 
 def _put(root, **files):
@@ -61,3 +64,45 @@ def test_verify_command_fails_when_a_check_fails(spark, scratch):
     assert cli.main(["migrate", "--store", scratch]) == 0
     assert cli.main(["verify", "--store", scratch, "--delete"]) == 1
     assert _files(scratch) == {"A/metadata.json"}
+
+
+def test_a_refused_metadata_file_is_one_reject(spark, scratch, monkeypatch):
+    _put(scratch, **{f"{d}/metadata.json": b"{}" for d in "ABC"}, **{
+        f"{d}/partida_{d}.pdf": d.encode() for d in "ABC"})
+    read = store.read_objects
+
+    def refusing(keys, root):
+        refused = F.col("key") == "B/metadata.json"
+        return read(keys, root).select(
+            "key", (F.col("found") & ~refused).alias("found"), F.when(~refused, F.col("content")).alias("content"),
+            F.when(refused, "PermissionError: denied").alias("error"))
+
+    monkeypatch.setattr(store, "read_objects", refusing)
+    done = bucket.migrate_bucket(spark, scratch)
+    assert {tuple(r) for r in done.folders.collect()} == {
+        ("A", "ok", True, True), ("B", "unreadable", True, False), ("C", "ok", True, True)}
+    assert [tuple(r) for r in done.unread.collect()] == [("B/metadata.json", "PermissionError: denied")]
+    assert done.summary.first().metadata_failed == 1
+
+
+def test_a_stored_listing_replaces_listing_the_bucket(spark, scratch, monkeypatch):
+    _put(scratch, **{"A/metadata.json": b"{}", "A/partida_A.pdf": b"one"})
+    listing = store.list_objects(spark, scratch).collect()
+    listing = spark.createDataFrame(listing, store.LISTING_SCHEMA)
+    monkeypatch.setattr(store, "list_objects", None)
+    assert [tuple(r) for r in bucket.migrate_bucket(spark, scratch, listing).folders.collect()] == [
+        ("A", "ok", True, True)]
+    document = spark.createDataFrame([("documents/partida_A.pdf", 3, None)], store.LISTING_SCHEMA)
+    done = bucket.cleanup_bucket(spark, scratch, dry_run=False, inventory=listing.union(document))
+    assert {tuple(r) for r in done.objects.collect()} == {
+        ("A/metadata.json", True), ("A/partida_A.pdf", True), ("documents/partida_A.pdf", False)}
+
+
+def test_known_keys_are_looked_up_without_a_listing(spark, scratch):
+    _put(scratch, **{"A/one": b"123", "A/empty": b""})
+    keys = spark.createDataFrame([(k,) for k in ("A/one", "A/empty", "A/", "A", "B/", "A/none", "../x", None)],
+                                 "key string")
+    found = {r.key: r for r in store.stat_objects(keys, scratch).collect()}
+    assert {k: r.size for k, r in found.items() if r.found} == {"A/one": 3, "A/empty": 0, "A/": 0}
+    assert {k for k, r in found.items() if r.error} == {"../x", None}
+    assert found["A/one"].last_modified is not None

@@ -1,11 +1,15 @@
 """Physical plans: the work stays on the JVM and filters and pruning reach the scan."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from registry_lake.operators import quality
 from registry_lake.operators import saves as S
 from registry_lake.plans import reports
-from registry_lake.schema import KEY
+from registry_lake.schema import KEY, RECORD_SCHEMA_NULLABLE
+from registry_lake.sources.index import read_index, write_index
 from registry_lake.sources.lake import Lake
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas",
@@ -36,10 +40,28 @@ def test_nested_fields_are_pruned(spark, data_dir):
     assert "codActo" in schema and "aaTitu" not in schema
 
 
-def test_upsert_filters_the_table_without_shuffling_it(spark, data_dir):
+def test_upsert_leaves_the_rows_of_other_keys_where_they_are(spark, data_dir):
     lake = Lake(spark, f"{data_dir}/sf0.01")
-    plan = _plan(S.upsert_records(lake.index, lake.saves))
-    anti = plan[plan.index("LeftAnti"):]
-    assert "BroadcastHashJoin" in plan[:plan.index("LeftAnti")].split("\n")[-1]
-    # the curated table's scan feeds the anti join directly, with no exchange in between
-    assert anti.split("\n")[1].lstrip(" :").startswith("- FileScan parquet")
+    plans = [_plan(S.upsert_records(lake.index, lake.saves.limit(n))) for n in (1, 1000)]
+    # rows whose bit is clear come straight from the table's scan, past the broadcast bitmap
+    stays = plans[0][plans[0].index("Union"):]
+    stays = stays[:stays.index("FileScan parquet")]
+    assert "BroadcastHashJoin" in stays and "Exchange" not in stays
+    few, many = ([re.match(r"[ :+*-]*(\(\d+\) )?\w+", line)[0] for line in plan.split("\n") if line] for plan in plans)
+    assert few == many
+
+
+def test_the_type_census_shuffles_no_file_keys(spark, data_dir):
+    plan = _plan(quality.field_type_census(Lake(spark, f"{data_dir}/sf0.01").metadata_files))
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "key" not in shuffles[0]
+
+
+def test_every_file_of_the_curated_table_holds_one_range_of_keys(spark, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(f"{i * 7919 % 1000:08d}",) + (None,) * 11 for i in range(1000)]
+    write_index(spark.createDataFrame(rows, RECORD_SCHEMA_NULLABLE).repartition(5), f"{scratch}/table")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = read_index(spark, f"{scratch}/table").groupBy(F.input_file_name()).agg(F.min(KEY), F.max(KEY))
+    ranges = sorted((low, high) for _, low, high in files.collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))

@@ -113,6 +113,22 @@ def test_save_documents_stores_the_last_upload(spark, lake_path, scratch):
             assert row.upload_id is None and row.error is not None
 
 
+def test_saving_documents_moves_no_bytes_of_single_uploads(spark, scratch):
+    # made-up uploads: one id holds half of them, and one upload is repeated
+    rows = [(i, "A" if i % 2 else f"B{i}", f"{i}".encode()) for i in range(60)] + [(58, "B58", b"58")] * 2
+    uploads = spark.createDataFrame(rows + [(60, "A", None), (61, None, b"x"), (62, "C", None)],
+                                    "upload_id long, partida_registral string, content binary")
+    status = migration.save_documents(spark, uploads, f"{scratch}/store", f"{scratch}/run")
+    found = {r.partida_registral: (r.upload_id, r.size, r.error is None) for r in status.collect()}
+    assert status.count() == len(found) == 33
+    assert found["A"] == (59, 2, True) and found["B58"] == (58, 2, True) and found["C"] == (None, None, False)
+    assert found[None][2] is False
+    with open(f"{scratch}/store/documents/partida_A.pdf", "rb") as f:
+        assert f.read() == b"59"
+    for table in ("uploads", "save_plan", "superseded", "written", "save_status"):
+        assert "binary" not in dict(spark.read.parquet(f"{scratch}/run/{table}").dtypes).values()
+
+
 def test_resume_keeps_rows_and_adds_missing_folders(spark, lake_path):
     lake = Lake(spark, lake_path)
     stored = _stored(lake_path)

@@ -1,5 +1,6 @@
 """The balanced join equals the plain join, with and without hot keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from registry_lake.operators.skew import balanced_join, hot_keys, key_stats
@@ -48,15 +49,29 @@ def test_building_typed_saves_shuffles_nothing(spark, data_dir):
                for job in tracker.getJobIdsForGroup("building"))
 
 
-def test_key_sets_broadcast_or_shuffle_alike(spark, monkeypatch):
+@pytest.mark.parametrize("least_bits", [8, 1 << 23])
+def test_key_sets_keep_and_drop_exactly(spark, monkeypatch, least_bits):
     from registry_lake.operators import keysets
 
-    table = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), (None, 4), ("c", 5)],
-                                  "partida_registral string, v int")
-    keys = spark.createDataFrame([("b",), ("c",), ("z",), (None,)], "partida_registral string")
-    small = (_rows(keysets.keep_keys(table, keys)), _rows(keysets.drop_keys(table, keys)))
-    monkeypatch.setattr(keysets, "MAX_BROADCAST_KEYS", 0)
-    large = (_rows(keysets.keep_keys(table, keys)), _rows(keysets.drop_keys(table, keys)))
-    assert small == large
-    assert small[0] == [("b", 2), ("b", 3), ("c", 5)]
-    assert small[1] == sorted([("a", 1), (None, 4)], key=repr)
+    # with 8 bits, most rows pass the bitmap by chance
+    monkeypatch.setattr(keysets, "LEAST_BITS", least_bits)
+    monkeypatch.setattr(keysets, "BITS_PER_KEY", 1)
+    rows = [(str(i) if i % 10 else None, i, "x") for i in range(200)]
+    table = spark.createDataFrame(rows, "partida_registral string, _slot int, _may string")
+    keys = spark.createDataFrame([(str(i) if i else None,) for i in range(0, 300, 3)] * 2, "id string")
+    kept = keysets.keep_keys(table, keys, keys_column="id")
+    left = keysets.drop_keys(table, keys, keys_column="id")
+    assert kept.columns == left.columns == table.columns
+    matching = [r for r in rows if r[0] and r[1] % 3 == 0]
+    assert _rows(kept) == sorted(matching, key=repr)
+    assert _rows(left) == sorted(set(rows) - set(matching), key=repr)
+    numbers = spark.createDataFrame([(3,), (6,)], "partida_registral int")
+    assert keysets.keep_keys(numbers, spark.range(5), keys_column="id").collect() == [(3,)]
+
+
+def test_bitmaps_grow_with_the_keys_up_to_a_limit():
+    from registry_lake.operators import keysets
+
+    sizes = [keysets.bits_for(n) for n in (0, 10**6, 10**7, 10**12)]
+    assert sizes == sorted(sizes) and sizes[0] == keysets.LEAST_BITS and sizes[-1] == keysets.MOST_BITS
+    assert sizes[2] >= 16 * 10**7
