@@ -70,7 +70,7 @@ def _distinct(keys: DataFrame, column: str) -> DataFrame:
     return keys.select(F.col(column).alias("_set_key")).where(F.col("_set_key").isNotNull()).distinct()
 
 
-def _unused(name: str, df: DataFrame) -> str:
+def unused_name(name: str, df: DataFrame) -> str:
     """``name``, with more underscores where ``df`` has such a column."""
     taken = {column.lower() for column in df.columns}
     while name in taken:
@@ -83,7 +83,7 @@ def _marked(df: DataFrame, keys: DataFrame, key: str, keys_column: str,
     """``df`` and the name of a new column: whether the row's key may match."""
     bits = bits_for(keys.count() if measured is None else measured)
     types = df.schema[key].dataType, keys.schema[keys_column].dataType
-    slot, bucket, bitmap, may = (_unused(name, df) for name in ("_slot", "_bucket", "_bitmap", "_may"))
+    slot, bucket, bitmap, may = (unused_name(name, df) for name in ("_slot", "_bucket", "_bitmap", "_may"))
 
     def slot_of(value: Column) -> Column:
         # hashes differ between types, so both sides take the type in which they are compared

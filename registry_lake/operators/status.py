@@ -176,7 +176,9 @@ def output_objects(inventory: DataFrame, prefixes=OUTPUT_PREFIXES) -> DataFrame:
     """Listed derived outputs: key, prefix, partida_registral, last_modified."""
     prefixes = tuple(prefixes)
     top = top_level(F.col("key"))
-    outs = inventory.where(top.isin(*prefixes)).select("key", top.alias("prefix"), "last_modified")
+    # Plain prefixes reach the scan, a computed folder name does not.
+    listed = reduce(Column.__or__, [F.col("key").startswith(f"{p}/") for p in prefixes])
+    outs = inventory.where(listed).select("key", top.alias("prefix"), "last_modified")
     record_id = reduce(lambda acc, p: acc.when(F.col("prefix") == p, output_id(p, F.col("key"))),
                        prefixes[1:], F.when(F.col("prefix") == prefixes[0],
                                             output_id(prefixes[0], F.col("key"))))

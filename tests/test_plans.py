@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from registry_lake.operators import quality
+from registry_lake.operators import quality, status
 from registry_lake.operators import saves as S
 from registry_lake.plans import reports
 from registry_lake.schema import KEY, RECORD_SCHEMA_NULLABLE
@@ -65,3 +65,8 @@ def test_every_file_of_the_curated_table_holds_one_range_of_keys(spark, scratch)
     files = read_index(spark, f"{scratch}/table").groupBy(F.input_file_name()).agg(F.min(KEY), F.max(KEY))
     ranges = sorted((low, high) for _, low, high in files.collect())
     assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_the_prefixes_of_outputs_reach_the_scan(spark, data_dir):
+    plan = _plan(status.output_objects(Lake(spark, f"{data_dir}/sf0.01").inventory))
+    assert "StringStartsWith(key,linked/)" in plan
