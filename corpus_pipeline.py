@@ -16,7 +16,7 @@ from registry_lake.llm.scratch import Scratch
 
 def good_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Documents of good quality."""
-    return quality.score_quality(docs).where("keep").select(*docs.columns)
+    return quality.good_documents(docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ def format_chat(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY,
 
     ``turns`` in the result lists the turns of a window in order: ``index``
     within the conversation, ``start`` and ``length`` in characters of
-    ``text``, ``repeated`` (seen in an earlier window) and ``target``.
+    ``text``, ``repeated`` (seen in an earlier window) and ``target``, and
+    where the turn's own text stands (``text_start``, ``text_length``), without
+    its role and marks. The loss mask is these spans of all targets.
 
     Rows are ordered by turn, null first; ties by role and text, so repeated
     rows are turns of their own. Null roles and texts are empty; rows with a
@@ -68,8 +70,8 @@ def format_chat(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY,
         .withColumn("system", (F.col("index") == 1) & (F.col("role") == "system"))
     # What a span may hold. Turns above half of it stand alone, and the others
     # are cut where their prefix sum enters the next half, so no span exceeds it.
-    rows = rows.withColumn("room", F.greatest(F.lit(2), F.lit(budget - history) - F.first(
-        F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(so_far)))
+    rows = rows.withColumn("fixed", F.first(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(so_far)) \
+        .withColumn("room", F.greatest(F.lit(2), F.lit(budget - history) - F.col("fixed")))
     half = F.floor(F.col("room") / 2)
     rows = (rows.withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
             .withColumn("end", F.sum("own").over(so_far))
@@ -82,24 +84,30 @@ def format_chat(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY,
 
     whole = Window.partitionBy("conv_id")
     span = Window.partitionBy("conv_id", "window")
-    context = (F.max("end").over(span) - F.col("end") + F.col("own") <= history) \
-        & (F.col("window") < F.col("last"))
+    # The next window repeats the last turns of this one as far as its own turns leave room.
+    following = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, 1)
+    rows = rows.withColumn("stop", F.max("end").over(span)).withColumn("next", F.max("end").over(following))
+    spare = F.lit(budget) - F.col("fixed") - (F.col("next") - F.col("stop"))
+    context = F.col("next").isNotNull() & (
+        F.col("stop") - F.col("end") + F.col("own") <= F.least(F.lit(history), spare))
     rows = rows.withColumn("last", F.max("window").over(whole)).withColumn(
         "windows", F.when(F.col("system"), F.sequence(F.lit(0).cast("long"), "last"))
         .when(context, F.array("window", F.col("window") + 1)).otherwise(F.array("window")))
     placed = rows.select(
         "conv_id", "index", F.col("window").alias("first"), F.explode("windows").alias("window"),
         (F.col("role") == "assistant").alias("answer"),
-        F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n"), escape(F.col("text")),
-                 F.lit(END)).alias("piece"))
+        F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n")).alias("head"),
+        escape(F.col("text")).alias("said"))
+    placed = placed.withColumn("piece", F.concat("head", "said", F.lit(END)))
     inside = Window.partitionBy("conv_id", "window").orderBy("index") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     repeated = F.col("window") != F.col("first")
-    placed = placed.withColumn("stop", F.sum(F.length("piece")).over(inside)).select(
+    placed = placed.withColumn("start", F.sum(F.length("piece")).over(inside) - F.length("piece")).select(
         "conv_id", "window", F.struct(
-            "index", (F.col("stop") - F.length("piece")).alias("start"),
-            F.length("piece").alias("length"), repeated.alias("repeated"),
-            (~repeated & F.col("answer")).alias("target"), "piece").alias("turn"))
+            "index", "start", F.length("piece").alias("length"), repeated.alias("repeated"),
+            (~repeated & F.col("answer")).alias("target"),
+            (F.col("start") + F.length("head")).alias("text_start"),
+            F.length("said").alias("text_length"), "piece").alias("turn"))
     return (placed.groupBy("conv_id", "window")
             .agg(F.sort_array(F.collect_list("turn")).alias("all"))
             .select("conv_id", "window", F.array_join("all.piece", "").alias("text"),
@@ -109,19 +117,22 @@ def format_chat(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY,
 def read_chat(windows: DataFrame) -> DataFrame:
     """The turns (conv_id, index, role, text, target) that formatted windows hold, each once."""
     turns = windows.select("conv_id", "text", F.explode("turns").alias("at")).where("not at.repeated")
-    piece = F.substring("text", F.col("at.start").cast("int") + 1 + len(START),
-                        F.col("at.length").cast("int") - len(START) - len(END))
-    line = F.locate("\n", F.col("piece"))
-    return turns.select("conv_id", "at.index", "at.target", piece.alias("piece")).select(
-        "conv_id", "index", _unescape_role(F.substring("piece", F.lit(1), line - 1)).alias("role"),
-        unescape(F.substring("piece", line + 1, F.length("piece"))).alias("text"), "target")
+
+    def span(start: Column, length: Column) -> Column:
+        return F.substring("text", (start + 1).cast("int"), length.cast("int"))
+
+    at = F.col("at")
+    head = at["text_start"] - at["start"] - len(START) - 1
+    return turns.select(
+        "conv_id", "at.index", _unescape_role(span(at["start"] + len(START), head)).alias("role"),
+        unescape(span(at["text_start"], at["text_length"])).alias("text"), "at.target")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Per conversation, sizes and digests of what its formatted windows hold.
 
     ``turns_sha256`` covers role, line end, text and line end of every turn, and
-    ``loss_sha256`` the text of all targets, both as read back from the windows.
+    ``loss_sha256`` the text under the loss mask, both as read back from the windows.
     """
     windows = format_chat(turns)
     sizes = windows.groupBy("conv_id").agg(F.sum(F.length("text")).alias("formatted_chars"),

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.llm.keyfilter import may_match, without_keys
 from registry_lake.llm.rowkeys import with_row_key
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.textcols import single_spaced
+from registry_lake.operators.keysets import drop_keys, may_match
 
 # Characters hashed before a text is read in full.
 START = 256
@@ -42,7 +42,7 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     left = _in_groups(outlines.where("id is not null"), "length")
     left = scratch.keep(_in_groups(left, "length", "start").select("id").distinct(), "left")
 
-    full = may_match(rows, "id", left, "id").join(left, "id", "left_semi")
+    full = may_match(rows, left, "id").join(left, "id", "left_semi")
     full = scratch.keep(full.select(
         "id", *outline(F.col("text")), digest.alias("digest"))
         .groupBy("id", "length", "start", "digest").agg(F.count(F.lit(1)).alias("rows")), "full")
@@ -70,4 +70,4 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = exact_dedup(rows.where(F.col(id_col).isNotNull()), key, text_col)
     dropped = Scratch(docs.sparkSession, "copies").keep(
         found.where("not kept").select(F.col(key).alias("_id")), "dropped")
-    return without_keys(rows, key, dropped, "_id").select(*docs.columns)
+    return drop_keys(rows, dropped.hint("merge"), key, "_id").select(*docs.columns)

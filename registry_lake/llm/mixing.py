@@ -127,8 +127,10 @@ def mixed(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_repeats:
         mix.where("copies > 0").select(F.col(key).alias("_id"), F.col("copies").alias("_copies")),
         "taken")
     # Shuffled at every size: the ids grow with the documents.
-    return rows.join(taken.hint("merge"), rows[key] == taken["_id"]) \
-        .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(*docs.columns)
+    taken = taken.hint("merge")
+    whole = rows.select(F.struct(*docs.columns).alias("_doc"), F.col(key).alias("_key"))
+    return whole.join(taken, F.col("_key") == F.col("_id")) \
+        .select("_doc", F.explode(F.expr("sequence(1L, _copies)"))).select("_doc.*")
 
 
 def _rounding(seed: int, last: bool):

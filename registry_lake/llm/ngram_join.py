@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.llm.components import connected_components
-from registry_lake.llm.keyfilter import may_match, without_keys
 from registry_lake.llm.rowkeys import with_row_key
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.shingles import shingle_sets
+from registry_lake.operators.keysets import drop_keys, may_match
 
 # Two sets link when 100 * |A and B| >= SIMILARITY * |A or B|.
 SIMILARITY = 75
@@ -87,7 +87,7 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = ngram_join(rows.where(F.col(id_col).isNotNull()), key, text_col)
     others = Scratch(docs.sparkSession, "near-copies").keep(
         found.where(f"{key} != component_id").select(F.col(key).alias("_id")), "others")
-    return without_keys(rows, key, others, "_id").select(*docs.columns)
+    return drop_keys(rows, others.hint("merge"), key, "_id").select(*docs.columns)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +167,9 @@ def _compare(rows: DataFrame, tasks: DataFrame, scratch: Scratch, block: int) ->
 
     Small clusters share a task; large ones have tasks of their own.
     """
-    total = tasks.agg(F.sum("n")).first()[0] or 0
+    count, total = tasks.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     tasks = tasks.select("rep", F.xxhash64("cluster", "block").alias("task"))
-    texts = may_match(rows, "id", tasks, "rep")
+    texts = may_match(rows, tasks, "id", "rep", count)
     sets = (texts.join(tasks, F.col("id") == F.col("rep")).select("id", "task", "text")
             .mapInArrow(_full_sets, "id long, task long, shingles binary"))
     bins = max(1, -(-total * 4 // block))

@@ -178,13 +178,15 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 sample: int = SAMPLE) -> np.ndarray:
     """Weights of the scorer, from the votes on all ``docs`` and a sample of ``sample`` texts."""
     scratch = Scratch(docs.sparkSession, "quality")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Ids of any type; only their hashes matter here.
+    number = F.when(F.col(id_col).isNotNull(), F.xxhash64(id_col))
+    rows = docs.select(number.alias("id"), F.col(text_col).alias("text"))
     voted = scratch.keep(rows.mapInArrow(_votes, "id long, pattern int"), "votes")
     # at most one row per combination of votes
     table = voted.groupBy("pattern").count().collect()
     codes = np.array([r[0] for r in table], np.int64)
     model = fit_label_model(_unpacked(codes), np.array([r[1] for r in table], float))
-    chosen = voted.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(sample)
+    chosen = voted.where("id is not null").orderBy("id").limit(sample)
     chosen = scratch.keep(chosen.select("id").distinct(), "sample")
     taught = rows.join(F.broadcast(chosen), "id", "left_semi") \
         .mapInArrow(_examples, "pattern int, features binary").toArrow()
@@ -214,6 +216,11 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return docs.withColumn("quality", quality).withColumn("keep", F.col("quality") >= KEEP_FROM)
 
 
+def good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`score_quality` would keep, all columns as they are."""
+    return docs.where(quality_column(F.col(text_col), fit_quality(docs, id_col, text_col)) >= KEEP_FROM)
+
+
 def _packed(texts: pa.Array) -> np.ndarray:
     return votes(texts).astype(np.int64) @ 3 ** np.arange(len(HEURISTICS))
 

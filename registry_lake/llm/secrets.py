@@ -17,8 +17,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.llm.keyfilter import may_match
 from registry_lake.llm.scratch import Scratch
+from registry_lake.operators.keysets import may_match
 
 
 @dataclass(frozen=True)
@@ -145,7 +145,7 @@ def find_secrets(docs: DataFrame, rules: Iterable[SecretRule] = RULES, id_col: s
         wanted = F.array_compact(F.array(*[F.when(asked(r), F.lit(i)) for i, r in enumerate(indexed)]))
         candidates = scratch.keep(held.select("id", wanted.alias("rules"))
                                   .where(F.size("rules") > 0), "candidates")
-        texts = may_match(rows, "id", candidates, "id").join(candidates.hint("merge"), "id")
+        texts = may_match(rows, candidates, "id").join(candidates.hint("merge"), "id")
         searched = F.flatten(F.array(*[
             F.when(F.array_contains("rules", i), _matches(F.col("text"), rule))
             .otherwise(F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>"))

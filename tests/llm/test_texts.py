@@ -133,3 +133,28 @@ def test_digests(spark, data_dir, plain):
         ids = np.array(plain.encode_ordinary(texts[r.doc_id]), "<u4")
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_pipeline_stages_take_any_columns_and_ids(spark, data_dir):
+    import corpus_pipeline
+
+    names = "quality keep _copy _copies _id _slot _may _key _bucket _bitmap _row _doc _set_key".split()
+    texts = [" ".join(f"word{i * k % 97}" for i in range(1, 120)) + f" end {k}." for k in range(1, 9)]
+    texts += texts[:2] + [texts[3] + " more", None, ""]
+    docs = spark.createDataFrame([(f"urn:{i}", t, "en", "s", len(t or ""), *[i] * len(names))
+                                  for i, t in enumerate(texts)],
+                                 f"doc_id string, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{n} int" for n in names))
+    for docs_in in (docs, docs.withColumn("doc_id", F.substring("doc_id", 5, 9).cast("long"))):
+        rows = set(map(tuple, docs_in.collect()))
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            left = stage(spark, docs_in, data_dir)
+            assert left.columns == docs_in.columns
+            found = list(map(tuple, left.collect()))
+            assert found and set(found) <= rows, name
+            if name == "exact_dedup":
+                assert {r[5] for r in found} == set(range(len(texts))) - {8, 9, 12}
+            if name == "near_dedup":
+                # "urn:10" comes before "urn:3"
+                similar = 3 if isinstance(found[0][0], str) else 10
+                assert {r[5] for r in found} == set(range(len(texts))) - {8, 9, similar}
