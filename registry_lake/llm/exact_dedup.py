@@ -15,6 +15,7 @@ from registry_lake.llm.rowkeys import with_row_key
 from registry_lake.llm.scratch import Scratch
 from registry_lake.llm.textcols import single_spaced
 from registry_lake.operators.keysets import drop_keys, may_match
+from registry_lake.operators.skew import balanced_join
 
 # Characters hashed before a text is read in full.
 START = 256
@@ -48,7 +49,9 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .groupBy("id", "length", "start", "digest").agg(F.count(F.lit(1)).alias("rows")), "full")
     groups = full.groupBy("digest").agg(F.min("id").alias("keep_id"),
                                         F.sum("rows").alias("group_size"))
-    compared = full.join(groups, "digest").withColumn(
+    # The rows of a text with very many copies are dealt over several tasks.
+    compared = balanced_join(full, groups.withColumnRenamed("digest", "_digest"), F.col("digest"),
+                             "_digest", "inner").withColumn(
         "row", F.explode(F.expr("sequence(1L, rows)")))
     alone = outlines.join(left, "id", "left_anti")
     return compared.select(
