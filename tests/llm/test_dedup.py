@@ -39,11 +39,11 @@ def groups(texts):
     return {i: (len(sets[i]), group[i]) for i in texts}
 
 
-@pytest.mark.parametrize("block", [ngram_join.BLOCK, 300])
-def test_near_copies_match_all_pairs(small_docs, block):
+@pytest.mark.parametrize("block, exact", [(ngram_join.BLOCK, False), (300, False), (300, True)])
+def test_near_copies_match_all_pairs(small_docs, block, exact):
     texts = {r.doc_id: r.text for r in small_docs.select("doc_id", "text").collect()}
     found = {r.doc_id: (r.n_shingles, r.component_id)
-             for r in ngram_join.ngram_join(small_docs, block=block).collect()}
+             for r in ngram_join.ngram_join(small_docs, block=block, exact=exact).collect()}
     assert found == groups(texts)
 
 
@@ -76,6 +76,42 @@ def test_near_copies_go_whatever_the_type_of_ids(spark):
         assert {r.doc_id for r in ngram_join.without_near_copies(docs).collect()} == {0, 9}
 
 
+def test_near_copies_whose_ids_repeat_or_are_words(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = [" ".join(words[i:i + 50]) for i in range(3)]
+    other = " ".join(f"v{i}" for i in range(50))
+    rows = [("urn:5", near[0]), ("urn:5", other), ("urn:3", near[1]), ("urn:7", other + " end"),
+            (None, near[2]), (None, "alone"), ("urn:9", "")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = sorted(ngram_join.ngram_join(docs).select("doc_id", "component_id").collect(),
+                   key=lambda r: (r.doc_id or "", r.component_id or ""))
+    assert [tuple(r) for r in found] == [
+        (None, None), (None, "urn:3"), ("urn:3", "urn:3"), ("urn:5", "urn:3"), ("urn:5", "urn:5"),
+        ("urn:7", "urn:5"), ("urn:9", "urn:9")]
+
+
+def test_rows_compared_grow_with_texts_that_share_boilerplate(spark, monkeypatch):
+    compared = []
+    compare = ngram_join._compare
+
+    def counted(rows, tasks, *rest):
+        compared[-1] += tasks.count()
+        return compare(rows, tasks, *rest)
+
+    monkeypatch.setattr(ngram_join, "_compare", counted)
+    footer = " ".join(f"footer{i}" for i in range(60))
+    for texts in (100, 400):
+        # Made-up texts: half of each is the footer; every tenth has a near copy.
+        rows = [(i, " ".join(f"w{i - i % 10 // 9}x{k}" for k in range(60)) + f" {i} " + footer)
+                for i in range(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        compared.append(0)
+        found = ngram_join.ngram_join(docs, block=1000)
+        assert {(r.doc_id, r.component_id) for r in found.collect()} == {
+            (i, i - i % 10 // 9) for i in range(texts)}
+    assert compared == [20, 80]
+
+
 def normal(text):
     return re.sub(r"[\x20\x09-\x0D]+", " ", text or "")
 
