@@ -47,13 +47,16 @@ RULES = (
 _MOST_STRINGS = 32
 
 
-def trigram_query(pattern: str) -> list[frozenset[str]]:
+def trigram_query(pattern: str, step: int = 1) -> list[frozenset[str]]:
     """Sets of lower-case trigrams, one of which every match of ``pattern`` contains whole.
 
-    An empty set means that a match need not contain any trigram.
+    An empty set means that a match need not contain any trigram. With a
+    ``step`` of 3, trigrams stand side by side in a string and still cover it:
+    a third of the lookups finds nearly the same candidates.
     """
     runs = _strings(re._parser.parse(pattern))
-    sets = {frozenset(run[i:i + 3] for run in alternative for i in range(len(run) - 2))
+    sets = {frozenset(run[i:i + 3] for run in alternative if len(run) > 2
+                      for i in (*range(0, len(run) - 2, step), len(run) - 3))
             for alternative in runs}
     return sorted((s for s in sets if not any(other < s for other in sets)), key=sorted)
 
@@ -128,7 +131,7 @@ def find_secrets(docs: DataFrame, rules: Iterable[SecretRule] = RULES, id_col: s
     """
     scratch = Scratch(docs.sparkSession, "secrets")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    queries = {rule: trigram_query(rule.pattern) for rule in rules}
+    queries = {rule: trigram_query(rule.pattern, step=3) for rule in rules}
     everywhere = [rule for rule, query in queries.items() if frozenset() in query]
     indexed = [rule for rule in queries if rule not in everywhere]
     spans = rows.select("id", _all(F.col("text"), everywhere).alias("spans"))
