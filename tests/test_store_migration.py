@@ -60,6 +60,30 @@ def test_write_read_and_refuse_escaping_keys(spark, scratch):
     assert read["a/none"].error is None
 
 
+def test_copies_take_no_more_disk_than_their_sources(spark, scratch):
+    first, last, size = b"a" * 5000, b"z" * 3_000_000, 50_000_000
+    for name in ("holes", "empty", "hole"):
+        with open(os.path.join(scratch, name), "wb") as f:
+            if name == "holes":
+                f.write(first)
+                f.seek(size - len(last) - 10_000)
+                f.write(last)
+            f.truncate(0 if name == "empty" else size)
+    os.makedirs(os.path.join(scratch, "to"))
+    with open(os.path.join(scratch, "to/hole"), "wb") as f:
+        f.write(b"an older copy")
+    plan = spark.createDataFrame([(n, f"to/{n}") for n in ("holes", "empty", "hole", "none")],
+                                 "src string, dst string")
+    status = {r.src: r for r in store.copy_objects(plan, scratch).collect()}
+    assert {n for n, r in status.items() if r.copied} == {"holes", "empty", "hole"}
+    assert status["none"].error and not os.path.exists(os.path.join(scratch, "to/none"))
+    for name in ("holes", "empty", "hole"):
+        src, dst = (os.path.join(scratch, folder, name) for folder in ("", "to"))
+        with open(src, "rb") as a, open(dst, "rb") as b:
+            assert a.read() == b.read()
+        assert os.stat(dst).st_blocks <= os.stat(src).st_blocks + 8
+
+
 def test_migrate_verify_and_clean_up(spark, scratch):
     _tree(scratch)
     inventory = store.list_objects(spark, scratch)
