@@ -70,3 +70,8 @@ def test_every_file_of_the_curated_table_holds_one_range_of_keys(spark, scratch)
 def test_the_prefixes_of_outputs_reach_the_scan(spark, data_dir):
     plan = _plan(status.output_objects(Lake(spark, f"{data_dir}/sf0.01").inventory))
     assert "StringStartsWith(key,linked/)" in plan
+
+
+def test_compared_records_are_not_broadcast(spark, data_dir):
+    plan = re.sub(r"#\d+", "", _plan(reports.record_drift(spark, f"{data_dir}/sf0.01")))
+    assert f"SortMergeJoin [{KEY}], [{KEY}], Inner" in plan
