@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from registry_lake.operators.partitioning import spread
 from registry_lake.operators.skew import balanced_join, hot_keys, key_stats
 
 
@@ -75,3 +76,17 @@ def test_bitmaps_grow_with_the_keys_up_to_a_limit():
     sizes = [keysets.bits_for(n) for n in (0, 10**6, 10**7, 10**12)]
     assert sizes == sorted(sizes) and sizes[0] == keysets.LEAST_BITS and sizes[-1] == keysets.MOST_BITS
     assert sizes[2] >= 16 * 10**7
+
+
+def test_a_large_file_is_spread_over_more_tasks_than_cores(spark, scratch):
+    spark.range(100_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).coalesce(1) \
+        .write.parquet(f"{scratch}/one")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    rows = spread(spark.read.parquet(f"{scratch}/one"))
+    tasks = len(rows.groupBy(F.spark_partition_id()).agg(F.max("text")).collect())
+    for name in sizes:
+        spark.conf.unset(name)
+    assert tasks > spark.sparkContext.defaultParallelism
