@@ -7,6 +7,7 @@ PDF bytes, plus reserved areas.
 import json
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from registry_lake.plans import migration
@@ -234,3 +235,28 @@ def test_command_line_migrates_straight_from_a_store(spark, tmp_path):
     assert cli.main(["migrate", "--store", root, "--output-dir", out, "--dry-run"]) == 0
     assert [r.partida_registral for r in read_index(spark, out).collect()] == ["00708079"]
     assert {r.key for r in store.list_objects(spark, root).collect()} == {*files, "tmp/"}
+
+
+def test_local_deletes_of_a_task_do_not_wait_for_each_other(tmp_path, monkeypatch):
+    for name in ("empty", "full/inner"):
+        os.makedirs(tmp_path / name)
+    threads, work = [], store._in_parallel
+    monkeypatch.setattr(store, "_in_parallel", lambda f, items, n: threads.append(n) or work(f, items, n))
+    keys = pa.RecordBatch.from_pydict({"key": ["empty/", "full/", "gone/", "gone"]})
+    [done] = store._deleter(str(tmp_path), 8)(iter([keys]))
+    assert done.to_pydict()["deleted"] == [True, False, True, True]
+    assert done.to_pydict()["error"][1] == "folder not empty" and os.listdir(tmp_path) == ["full"]
+    assert threads == [1]
+
+
+def test_a_task_asks_once_for_each_folder():
+    class Store:
+        asked = []
+
+        def create_dir(self, folder, recursive):
+            self.asked.append(folder)
+
+    make = store._folder_maker(Store())
+    for path in ("b/documents/1", "b/documents/2", "b/x/1", "b/documents/3"):
+        make(path)
+    assert Store.asked == ["b/documents", "b/x"]
