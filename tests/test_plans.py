@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from registry_lake.operators import quality, status
+from registry_lake.operators import ingest, layout, quality, status
 from registry_lake.operators import saves as S
 from registry_lake.plans import reports
 from registry_lake.schema import KEY, RECORD_SCHEMA_NULLABLE
@@ -75,3 +75,11 @@ def test_the_prefixes_of_outputs_reach_the_scan(spark, data_dir):
 def test_compared_records_are_not_broadcast(spark, data_dir):
     plan = re.sub(r"#\d+", "", _plan(reports.record_drift(spark, f"{data_dir}/sf0.01")))
     assert f"SortMergeJoin [{KEY}], [{KEY}], Inner" in plan
+
+
+def test_metadata_of_given_folders_is_not_shuffled_before_it_is_parsed(spark, data_dir):
+    lake = Lake(spark, f"{data_dir}/sf0.01")
+    folders = layout.legacy_folders(lake.inventory).where(F.col(KEY) < "002")
+    found = ingest.ingest_legacy(lake.inventory, lake.metadata_files, folders=folders)
+    assert "LeftSemi" not in _plan(found)
+    assert sorted(found.select(KEY).collect()) == sorted(folders.collect())
