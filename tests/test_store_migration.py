@@ -260,3 +260,24 @@ def test_a_task_asks_once_for_each_folder():
     for path in ("b/documents/1", "b/documents/2", "b/x/1", "b/documents/3"):
         make(path)
     assert Store.asked == ["b/documents", "b/x"]
+
+
+def test_a_folder_stays_open_while_it_is_removed(tmp_path, monkeypatch):
+    os.makedirs(tmp_path / "empty")
+    opened, remove = [], os.rmdir
+
+    def rmdir(path):
+        opened.extend(f for f in map(_target, os.listdir("/proc/self/fd")) if f == path)
+        remove(path)
+
+    monkeypatch.setattr(os, "rmdir", rmdir)
+    [done] = store._deleter(str(tmp_path), 8)(iter([pa.RecordBatch.from_pydict({"key": ["empty/"]})]))
+    assert done.to_pydict()["deleted"] == [True] and os.listdir(tmp_path) == []
+    assert opened == [str(tmp_path / "empty")]
+
+
+def _target(descriptor):
+    try:
+        return os.readlink(f"/proc/self/fd/{descriptor}")
+    except FileNotFoundError:
+        return None
