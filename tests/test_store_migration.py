@@ -281,3 +281,16 @@ def _target(descriptor):
         return os.readlink(f"/proc/self/fd/{descriptor}")
     except FileNotFoundError:
         return None
+
+
+def test_local_reads_and_copies_of_a_task_do_not_wait_for_each_other(tmp_path, monkeypatch):
+    for name in "ab":
+        (tmp_path / name).write_bytes(name.encode())
+    threads, work = [], store._in_parallel
+    monkeypatch.setattr(store, "_in_parallel", lambda f, items, n: threads.append(n) or work(f, items, n))
+    [read] = store._reader(str(tmp_path), 8)(iter([pa.RecordBatch.from_pydict({"key": ["a", "b"]})]))
+    assert read.to_pydict()["content"] == [b"a", b"b"]
+    plan = pa.RecordBatch.from_pydict({"src": ["a", "b"], "dst": ["c/a", "c/b"], "tag": ["1", "2"]})
+    [copied] = store._copier(str(tmp_path), 8)(iter([plan]))
+    assert copied.to_pydict()["copied"] == [True, True] and (tmp_path / "c/b").read_bytes() == b"b"
+    assert threads == [1, 1]
