@@ -83,3 +83,44 @@ def test_metadata_of_given_folders_is_not_shuffled_before_it_is_parsed(spark, da
     found = ingest.ingest_legacy(lake.inventory, lake.metadata_files, folders=folders)
     assert "LeftSemi" not in _plan(found)
     assert sorted(found.select(KEY).collect()) == sorted(folders.collect())
+
+
+def _shuffled_columns(node) -> set[str]:
+    own = {c.split("#")[0] for c in node.output().mkString(",").split(",")} if node.nodeName() == "Exchange" else set()
+    children = node.children()
+    return own.union(*(_shuffled_columns(children.apply(i)) for i in range(children.size())))
+
+
+def test_records_of_given_folders_are_not_shuffled(spark, data_dir):
+    lake = Lake(spark, f"{data_dir}/sf0.01")
+    large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in large}
+    try:
+        for name, value in large.items():
+            spark.conf.set(name, value)
+        found = ingest.ingest_legacy(lake.inventory, lake.metadata_files,
+                                     folders=layout.legacy_folders(lake.inventory))
+        shuffled = _shuffled_columns(found._jdf.queryExecution().executedPlan())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert KEY in shuffled and "asientos" not in shuffled
+
+
+@pytest.mark.parametrize("most_others", [0, 100])
+def test_given_folders_get_the_rows_of_a_whole_ingest(spark, monkeypatch, most_others):
+    monkeypatch.setattr(ingest, "MOST_OTHERS", most_others)
+    # as if the metadata of every other folder passed by chance
+    monkeypatch.setattr(ingest, "may_match", lambda df, *_: df)
+    bodies = [("A", b'{"total_pages": 3}'), ("A", b'{"total_pages": 4}'), ("B", b"{bad"), ("C", b"{}"),
+              ("D", None), ("unlisted", b"{}")]
+    metadata = spark.createDataFrame([(f"{f}/metadata.json", b) for f, b in bodies], "key string, body binary")
+    inventory = spark.createDataFrame([(f"{f}/notes.txt",) for f in "ABCDE"], "key string")
+    folders = spark.createDataFrame([(f,) for f in "ABDE"], f"{KEY} string")
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+    found = ingest.ingest_legacy(inventory, metadata, folders=folders)
+    assert rows(found) == rows(ingest.ingest_legacy(inventory, metadata).where(F.col(KEY) != "C"))
+    assert sorted((r[KEY], r.total_pages, r.reason) for r in found.collect() if r[KEY] != "A") == [
+        ("B", None, "malformed"), ("D", None, "unreadable"), ("E", None, "missing")]
